@@ -15,6 +15,7 @@ from lakesync.plans import feeds, recommendations, replication, requests, shipme
 from lakesync.plans.silver import bronze_from_records
 from lakesync.plans.silver import recommendation_history as build_history
 from lakesync.session import run_dir
+from lakesync.sinks.tables import register_table
 from lakesync.sources.lake import read_table
 
 # The run the lake's tables describe: replication runs on AS_OF, and the
@@ -255,3 +256,88 @@ def order_change_summary(spark: SparkSession, root: str) -> DataFrame:
     return replication.order_change_summary(
         read_table(spark, root, "shop_orders"), read_table(spark, root, "orders_replica")
     )
+
+
+# Replicas are published as ``lake.<source table>``; each run writes its new
+# table versions under a new folder of the shared checkpoint folder.
+LAKE_DB = "lake"
+# Where the lake's replica of each incremental table is kept in ``root``.
+EXISTING_REPLICAS = {"shop_orders": "orders_replica"}
+CATCH_UP_DAYS = 4
+
+
+def _lake_root(spark: SparkSession) -> str:
+    return run_dir(spark, "lake")
+
+
+def _register_existing_replica(spark: SparkSession, root: str, name: str) -> str:
+    """Point ``lake.<name>`` at the replica stored in ``root`` and return the table name."""
+    replica = f"{LAKE_DB}.{name}"
+    register_table(spark, replica, f"{root.rstrip('/')}/{EXISTING_REPLICAS[name]}.parquet", _lake_root(spark))
+    return replica
+
+
+def _snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
+    replica = f"{LAKE_DB}.{name}"
+    replication.snapshot_table(
+        spark, read_table(spark, root, name), replication.PLATFORM_SPECS[name], replica, _lake_root(spark)
+    )
+    return spark.table(replica)
+
+
+def snapshot_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """Text snapshot of merchants with its nine allow-listed columns."""
+    return _snapshot(spark, root, "merchants")
+
+
+def snapshot_integrations(spark: SparkSession, root: str) -> DataFrame:
+    """Text snapshot of integrations, NULL required fields stored as ''."""
+    return _snapshot(spark, root, "integrations")
+
+
+def snapshot_warehouses_carriers(spark: SparkSession, root: str) -> DataFrame:
+    """Text snapshot of warehouses_carriers with the integration id pinned to text."""
+    return _snapshot(spark, root, "warehouses_carriers")
+
+
+def snapshot_shipments(spark: SparkSession, root: str) -> DataFrame:
+    """Text snapshot of all shipment columns, offset texts untouched."""
+    return _snapshot(spark, root, "shipments")
+
+
+def _incremental(spark: SparkSession, root: str, days_back: int) -> DataFrame:
+    replica = _register_existing_replica(spark, root, "shop_orders")
+    replication.replicate_incremental(
+        spark, read_table(spark, root, "shop_orders"), replica, _lake_root(spark), AS_OF, days_back
+    )
+    return spark.table(replica)
+
+
+def replicate_orders_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert orders changed since midnight one day before the run date."""
+    return _incremental(spark, root, LOOKBACK_DAYS)
+
+
+def replicate_orders_catch_up(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert orders changed in the last four days, after an outage."""
+    return _incremental(spark, root, CATCH_UP_DAYS)
+
+
+def upsert_all_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every source order into the replica."""
+    replica = _register_existing_replica(spark, root, "shop_orders")
+    replication.upsert_all(spark, read_table(spark, root, "shop_orders"), replica, _lake_root(spark))
+    return spark.table(replica)
+
+
+def replicate_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Replicate every application table of the source catalog; returns the run report."""
+    _register_existing_replica(spark, root, "shop_orders")
+
+    def read_source(name: str) -> DataFrame:
+        return read_table(spark, root, name)
+
+    run = replication.replicate_schema(
+        spark, read_table(spark, root, "source_tables"), read_source, LAKE_DB, _lake_root(spark), AS_OF
+    )
+    return run.report

@@ -470,3 +470,91 @@ SELECT file_path AS input_file_name, "requestParams", env, "requestTime",
        "responseDetails"."responseText"."details" AS details
 FROM sync_requests
 """
+
+_STRUCT = "CASE WHEN has_rec THEN struct_pack(" + ", ".join(f"{f} := {f}" for f in RECOMMENDATION_FIELDS) + ") END"
+
+RECOMMENDATION_HISTORY = SILVER + f"""
+SELECT {_STRUCT} AS order_recommendation, profile_id, use_profile, config, features, async_origin,
+       ts AS "timestamp", input_file_name, request_id, customer_id, request_type,
+       TIMESTAMP '2024-06-01 00:00:00' AS processed_time
+FROM silver
+"""
+
+CANDIDATES_PER_ORDER = SILVER + """
+, d AS (SELECT DISTINCT * FROM silver WHERE has_rec AND order_id IS NOT NULL),
+p AS (SELECT customer_id, request_id, order_id, count(*) AS candidates FROM d GROUP BY ALL)
+SELECT customer_id, candidates, count(*) AS pairs FROM p GROUP BY ALL
+"""
+
+QUARANTINE_BAD_REQUESTS = f"""
+WITH r AS (
+  SELECT file_path, orders, "timestamp",
+    CASE WHEN orders IS NULL THEN NULL WHEN NOT json_valid(orders) THEN 'invalid'
+         ELSE json_type(orders::JSON) END AS kind
+  FROM recommendation_requests
+), c AS (
+  SELECT file_path, unnest([
+    CASE WHEN orders IS NULL THEN 'orders_missing' END,
+    CASE WHEN kind = 'invalid' OR kind NOT IN ('ARRAY', 'OBJECT') THEN 'orders_malformed' END,
+    CASE WHEN kind = 'ARRAY' AND NOT coalesce(list_bool_or(list_transform(json_extract(orders::JSON, '$[*]'),
+              lambda x: json_type(x) = 'OBJECT')), false) THEN 'orders_empty' END,
+    CASE WHEN ({_ts('"timestamp"')}) IS NULL THEN 'bad_timestamp' END,
+    CASE WHEN len(string_split(file_path, '/')) <> 13
+           OR split_part(file_path, '/', 8) IS DISTINCT FROM 'RECOMMENDATION_REQUEST' THEN 'bad_path' END
+  ]) AS reason
+  FROM r
+)
+SELECT file_path AS input_file_name, reason FROM c WHERE reason IS NOT NULL
+"""
+
+_LATEST = SILVER + """
+, latest AS (
+  SELECT order_id, carrier_code, carrier_service_code, carrier_time_in_transit
+  FROM silver
+  WHERE recommendation_rank = '1' AND order_id IS NOT NULL AND ts IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY order_id ORDER BY ts DESC, request_id DESC, input_file_name DESC,
+    customer_id DESC, carrier_code DESC, carrier_service_code DESC, box_sku DESC,
+    estimated_ship_date DESC, estimated_delivery_date DESC, carrier_time_in_transit DESC) = 1
+), paired AS (
+  SELECT s.*, l.carrier_code AS rec_carrier, l.carrier_service_code AS rec_service,
+         TRY_CAST(l.carrier_time_in_transit AS DOUBLE) AS promised
+  FROM shipments s JOIN latest l ON CAST(s.order_id AS VARCHAR) = l.order_id
+  WHERE s.is_deleted = false AND s.order_id IS NOT NULL
+)
+"""
+
+RECOMMENDATION_ADHERENCE = _LATEST + """
+SELECT customer_id, count(*) AS shipments, count(*) FILTER (WHERE carrier_code = rec_carrier) AS carrier_matches,
+       count(*) FILTER (WHERE carrier_service_code = rec_service) AS service_matches,
+       count(*) FILTER (WHERE carrier_code = rec_carrier) / count(*) AS match_rate
+FROM paired GROUP BY customer_id
+"""
+
+TRANSIT_PROMISE_GAP = _LATEST + f"""
+, g AS (
+  SELECT carrier_service_code, promised,
+         date_diff('day', CAST({_LOCAL.format(c='shipped_dttm')} AS DATE),
+                          CAST({_LOCAL.format(c='delivered_dttm')} AS DATE)) AS actual
+  FROM paired
+)
+SELECT carrier_service_code, count(*) AS shipments, avg(promised) AS avg_promised, avg(actual) AS avg_actual,
+       count(*) FILTER (WHERE actual > promised) AS late
+FROM g WHERE promised IS NOT NULL AND actual IS NOT NULL GROUP BY carrier_service_code
+"""
+
+REPLICATE_SCHEMA = f"""
+WITH names AS (SELECT DISTINCT name FROM source_tables WHERE schema_id = 5),
+merged AS ({REPLICATE_ORDERS_INCREMENTAL})
+SELECT name AS source_table,
+  CASE WHEN name IN ('weather_forecasts', 'ziptable', 'tokens', 'tokens_permissions', 'users_customers', 'users_tokens')
+       THEN 'skip' WHEN name = 'shop_orders' THEN 'upsert' ELSE 'snapshot' END AS action,
+  CASE WHEN name IN ('weather_forecasts', 'ziptable', 'tokens', 'tokens_permissions', 'users_customers', 'users_tokens')
+       THEN NULL ELSE 'lake.' || name END AS replica_table,
+  CASE name WHEN 'merchants' THEN (SELECT count(*) FROM merchants)
+            WHEN 'integrations' THEN (SELECT count(*) FROM integrations)
+            WHEN 'warehouses_carriers' THEN (SELECT count(*) FROM warehouses_carriers)
+            WHEN 'shipments' THEN (SELECT count(*) FROM shipments)
+            WHEN 'shop_orders' THEN (SELECT count(*) FROM merged) END AS rows_written
+FROM names
+"""

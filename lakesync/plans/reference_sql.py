@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) stating what the reports return, used to test them.
 
 Each constant is a complete query over the lake's tables registered as views
-under their names.  ``SILVER`` expands the request log into one row per
+under their names.  ``_SILVER`` expands the request log into one row per
 recommendation the same way the silver build does: a bare object counts as a
 one-element list, a list with any element that is not an object or null
 yields nothing, and a null element yields a row of NULL fields.  Request
@@ -25,7 +25,7 @@ _FIELDS = ",\n    ".join(
     for f in RECOMMENDATION_FIELDS
 )
 
-SILVER = f"""
+_SILVER = f"""
 WITH req AS (
   SELECT r.*, CASE WHEN json_valid(orders) THEN orders::JSON END AS j
   FROM recommendation_requests r
@@ -53,7 +53,7 @@ WITH req AS (
 )
 """
 
-BOX_FILL_RATIO = SILVER + """
+BOX_FILL_RATIO = _SILVER + """
 , f AS (
   SELECT box_sku,
     CASE WHEN TRY_CAST(box_volume_usable AS DOUBLE) > 0
@@ -65,7 +65,7 @@ SELECT box_sku, count(*) AS recommendations, count(fill) AS measured, avg(fill)
 FROM f GROUP BY box_sku
 """
 
-CARRIER_MIX_RANK1 = SILVER + """
+CARRIER_MIX_RANK1 = _SILVER + """
 , c AS (
   SELECT customer_id, carrier_code, count(*) AS rank1_count
   FROM silver WHERE recommendation_rank = '1' GROUP BY customer_id, carrier_code
@@ -75,13 +75,13 @@ SELECT customer_id, carrier_code, rank1_count,
 FROM c
 """
 
-DAILY_REQUEST_COUNTS = SILVER + """
+DAILY_REQUEST_COUNTS = _SILVER + """
 SELECT customer_id, request_type, CAST(ts AS DATE) AS request_date,
        count(DISTINCT request_id) AS requests, count(*) AS recommendations
 FROM silver GROUP BY ALL
 """
 
-DRY_ICE_BY_WAREHOUSE = SILVER + """
+DRY_ICE_BY_WAREHOUSE = _SILVER + """
 , r AS (
   SELECT warehouse_code, TRY_CAST(estimated_ship_date AS DATE) AS ship_date, order_id,
          TRY_CAST(dry_ice_volume AS DOUBLE) AS dry_ice, order_perishability_id
@@ -95,7 +95,7 @@ SELECT warehouse_code, ship_date, count(DISTINCT order_id) AS orders,
 FROM r WHERE ship_date IS NOT NULL GROUP BY ALL
 """
 
-LANE_TRANSIT_STATS = SILVER + """
+LANE_TRANSIT_STATS = _SILVER + """
 , l AS (
   SELECT carrier_service_code,
     substr(CASE WHEN regexp_full_match(origin_postal_code, '[0-9]+') AND length(origin_postal_code) < 5
@@ -112,7 +112,7 @@ WHERE carrier_service_code IS NOT NULL AND origin3 IS NOT NULL AND dest3 IS NOT
 GROUP BY ALL
 """
 
-LATEST_RECOMMENDATION_PER_ORDER = SILVER + """
+LATEST_RECOMMENDATION_PER_ORDER = _SILVER + """
 SELECT order_id, customer_id, request_id, ts AS "timestamp", carrier_code, carrier_service_code,
        box_sku, estimated_ship_date, estimated_delivery_date
 FROM silver
@@ -123,14 +123,14 @@ QUALIFY row_number() OVER (
   estimated_ship_date DESC, estimated_delivery_date DESC) = 1
 """
 
-RECOMMENDATION_FLIPS = SILVER + """
+RECOMMENDATION_FLIPS = _SILVER + """
 SELECT order_id, count(DISTINCT request_id) AS requests,
        count(DISTINCT carrier_service_code) AS services,
        count(DISTINCT carrier_service_code) > 1 AS changed
 FROM silver WHERE recommendation_rank = '1' AND order_id IS NOT NULL GROUP BY order_id
 """
 
-TOP_BOX_SKUS = SILVER + """
+TOP_BOX_SKUS = _SILVER + """
 , c AS (
   SELECT warehouse_code, box_sku, count(*) AS recommendations
   FROM silver WHERE warehouse_code IS NOT NULL AND box_sku IS NOT NULL GROUP BY ALL
@@ -140,7 +140,7 @@ SELECT warehouse_code, CAST(rank AS INTEGER) AS rank, box_sku, recommendations F
 ) WHERE rank <= 5
 """
 
-WEATHER_IMPACT_DAILY = SILVER + """
+WEATHER_IMPACT_DAILY = _SILVER + """
 , w AS (
   SELECT CAST(ts AS DATE) AS request_date, coalesce(lower(weather_impact) = 'true', false) AS impacted,
          TRY_CAST(weather_impact_total AS DOUBLE) AS total
@@ -152,7 +152,7 @@ SELECT request_date, count(*) AS recommendations, count(*) FILTER (WHERE impacte
 FROM w GROUP BY request_date
 """
 
-WEEKEND_DELIVERY_SHARE = SILVER + """
+WEEKEND_DELIVERY_SHARE = _SILVER + """
 , w AS (
   SELECT CAST(ts AS DATE) AS request_date,
          coalesce(lower(saturday_delivery) = 'true', false) AS sat,
@@ -473,14 +473,14 @@ FROM sync_requests
 
 _STRUCT = "CASE WHEN has_rec THEN struct_pack(" + ", ".join(f"{f} := {f}" for f in RECOMMENDATION_FIELDS) + ") END"
 
-RECOMMENDATION_HISTORY = SILVER + f"""
+RECOMMENDATION_HISTORY = _SILVER + f"""
 SELECT {_STRUCT} AS order_recommendation, profile_id, use_profile, config, features, async_origin,
        ts AS "timestamp", input_file_name, request_id, customer_id, request_type,
        TIMESTAMP '2024-06-01 00:00:00' AS processed_time
 FROM silver
 """
 
-CANDIDATES_PER_ORDER = SILVER + """
+CANDIDATES_PER_ORDER = _SILVER + """
 , d AS (SELECT DISTINCT * FROM silver WHERE has_rec AND order_id IS NOT NULL),
 p AS (SELECT customer_id, request_id, order_id, count(*) AS candidates FROM d GROUP BY ALL)
 SELECT customer_id, candidates, count(*) AS pairs FROM p GROUP BY ALL
@@ -507,7 +507,7 @@ WITH r AS (
 SELECT file_path AS input_file_name, reason FROM c WHERE reason IS NOT NULL
 """
 
-_LATEST = SILVER + """
+_LATEST = _SILVER + """
 , latest AS (
   SELECT order_id, carrier_code, carrier_service_code, carrier_time_in_transit
   FROM silver

@@ -59,3 +59,21 @@ def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
 
+
+
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+SPARK_DEFAULT_LISTING_PARALLELISM = 10000
+
+
+def tune_file_listing(spark: SparkSession) -> None:
+    """Bound the tasks Spark uses to list many landing paths.
+
+    With more than a few dozen paths Spark lists them in a job with one task
+    per path, up to 10,000 tasks; a landing zone of small files then spends
+    its time scheduling listing tasks.  Two tasks per core keep the listing
+    parallel without that overhead.  An explicit setting is left alone.
+    """
+    current = int(spark.conf.get(LISTING_PARALLELISM, str(SPARK_DEFAULT_LISTING_PARALLELISM)))
+    if current == SPARK_DEFAULT_LISTING_PARALLELISM:
+        wanted = min(SPARK_DEFAULT_LISTING_PARALLELISM, max(8, 2 * spark.sparkContext.defaultParallelism))
+        spark.conf.set(LISTING_PARALLELISM, str(wanted))

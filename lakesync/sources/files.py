@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakesync.session import tune_file_listing
+
 
 def json_scan(spark: SparkSession, paths: list[str], schema: StructType | str) -> DataFrame:
     """Read JSON-lines files with a fixed schema, adding each row's file URI."""
+    tune_file_listing(spark)
     return spark.read.schema(schema).json(paths).withColumn("input_file_name", F.col("_metadata.file_path"))
 
 

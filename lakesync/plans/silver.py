@@ -103,9 +103,17 @@ def recommendation_history(
     parsed = request_attributes(bronze, positions).withColumn(
         "order_recommendations", parse_json_array("orders", recommendation_schema(fields))
     )
-    return parsed.select(
-        F.explode("order_recommendations").alias("order_recommendation"),
-        *SILVER_COLUMNS[1:],
+    # posexplode_outer instead of explode: for explode the optimizer adds a
+    # non-empty filter that repeats the JSON parse; here NULL and empty
+    # arrays give one row with a NULL position, which is dropped, while a
+    # NULL element keeps its row (position 0).
+    return (
+        parsed.select(
+            F.posexplode_outer("order_recommendations").alias("_position", "order_recommendation"),
+            *SILVER_COLUMNS[1:],
+        )
+        .where(F.col("_position").isNotNull())
+        .drop("_position")
     )
 
 

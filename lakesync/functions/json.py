@@ -85,9 +85,17 @@ def explode_items(df: DataFrame, array_col: str, alias: str, keep: list[str]) ->
     """One row per array element with the ``keep`` columns repeated.
 
     NULL and empty arrays give no row; a NULL element gives a row whose
-    ``alias`` is NULL.
+    ``alias`` is NULL.  Written with ``posexplode_outer`` rather than
+    ``explode``: for ``explode`` the optimizer adds a non-empty filter that
+    evaluates the array expression a second time (a second JSON parse when
+    the array comes from ``from_json``).  Here NULL and empty arrays give one
+    row with a NULL position, which is dropped.
     """
-    return df.select(F.explode(F.col(array_col)).alias(alias), *keep)
+    return (
+        df.select(F.posexplode_outer(F.col(array_col)).alias("_position", alias), *keep)
+        .where(F.col("_position").isNotNull())
+        .drop("_position")
+    )
 
 
 def json_kind(col: Column | str) -> Column:

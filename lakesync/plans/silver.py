@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesync.functions.json import parse_json_array, recommendation_schema
+from lakesync.functions.json import explode_items, parse_json_array, recommendation_schema
 from lakesync.functions.paths import (
     CUSTOMER_SEGMENT,
     REQUEST_TYPE_SEGMENT,
@@ -103,18 +103,7 @@ def recommendation_history(
     parsed = request_attributes(bronze, positions).withColumn(
         "order_recommendations", parse_json_array("orders", recommendation_schema(fields))
     )
-    # posexplode_outer instead of explode: for explode the optimizer adds a
-    # non-empty filter that repeats the JSON parse; here NULL and empty
-    # arrays give one row with a NULL position, which is dropped, while a
-    # NULL element keeps its row (position 0).
-    return (
-        parsed.select(
-            F.posexplode_outer("order_recommendations").alias("_position", "order_recommendation"),
-            *SILVER_COLUMNS[1:],
-        )
-        .where(F.col("_position").isNotNull())
-        .drop("_position")
-    )
+    return explode_items(parsed, "order_recommendations", "order_recommendation", list(SILVER_COLUMNS[1:]))
 
 
 def flatten_recommendation(silver: DataFrame, fields) -> DataFrame:

@@ -190,3 +190,100 @@ def compact_table(
     df.coalesce(files).write.parquet(target)
     register_table(spark, name, target, root)
     return target
+
+
+# Generational tables: a table folder holds one ``gen-*`` folder per load.
+# Each generation is written under a ``_staging-*`` name and renamed into
+# place, so it appears whole; readers list the table folder recursively and
+# skip names starting with an underscore.  A generation records the source
+# files it holds in ``_sources``, so a source file is compacted only once.
+GENERATION_OPTIONS = "OPTIONS (recursiveFileLookup 'true')"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _compacted_sources(spark: SparkSession, location: str) -> set[str]:
+    pattern = f"{location.rstrip('/')}/gen-*/_sources"
+    p, fs = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    if found is None or len(found) == 0:
+        return set()
+    return {r["file"] for r in spark.read.parquet(pattern).select("file").collect()}
+
+
+def _add_generation(spark: SparkSession, df: DataFrame, location: str, sources: list[str], files: int) -> None:
+    tag = uuid.uuid4().hex
+    staging = f"{location.rstrip('/')}/_staging-{tag}"
+    df.coalesce(max(1, files)).write.parquet(staging)
+    spark.createDataFrame([(s,) for s in sources], "file string").coalesce(1).write.parquet(f"{staging}/_sources")
+    src, fs = _fs(spark, staging)
+    dst, _ = _fs(spark, f"{location.rstrip('/')}/gen-{tag}")
+    if not fs.rename(src, dst):
+        raise OSError(f"could not publish generation {staging}")
+
+
+def _ensure_generation_table(spark: SparkSession, name: str, schema: StructType, root: str) -> str:
+    if table_exists(spark, name):
+        current = {f.name for f in spark.table(name).schema.fields}
+        added = [f for f in schema.fields if f.name not in current]
+        if added:
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
+            spark.sql(f"ALTER TABLE {quote_name(name)} ADD COLUMNS ({cols})")
+        return table_location(spark, name)
+    location = new_version_path(root, name)
+    ensure_database(spark, name, root)
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {quote_name(name)} ({cols}) USING parquet {GENERATION_OPTIONS} LOCATION '{location}'")
+    return location
+
+
+def compact_new_files(
+    spark: SparkSession,
+    name: str,
+    source_location: str,
+    root: str,
+    target_bytes: int = DEFAULT_TARGET_FILE_BYTES,
+) -> int:
+    """Add the source files not yet in table ``name`` as one compacted generation.
+
+    ``source_location`` is read for its committed files (a stream sink's
+    log is honoured) and left untouched.  Only files new since the last call
+    are read and rewritten, so the cost follows the new data, not the
+    table's size.  Returns the number of source files added.
+    """
+    source = spark.read.parquet(source_location)
+    location = _ensure_generation_table(spark, name, source.schema, root)
+    done = _compacted_sources(spark, location)
+    new = sorted(set(source.inputFiles()) - done)
+    if not new:
+        return 0
+    sizes = 0
+    for f in new:
+        p, fs = _fs(spark, f)
+        sizes += int(fs.getFileStatus(p).getLen())
+    rows = spark.read.schema(source.schema).parquet(*new)
+    _add_generation(spark, rows, location, new, math.ceil(sizes / target_bytes))
+    spark.catalog.refreshTable(name)
+    return len(new)
+
+
+def compact_generations(
+    spark: SparkSession, name: str, root: str, target_bytes: int = DEFAULT_TARGET_FILE_BYTES
+) -> str:
+    """Merge all generations of ``name`` into one, in a new version folder.
+
+    The table is switched to the new folder in one ``SET LOCATION``; the old
+    folder stays readable by queries already running.
+    """
+    location = table_location(spark, name)
+    sources = sorted(_compacted_sources(spark, location))
+    target = new_version_path(root, name)
+    files = math.ceil(folder_bytes(spark, location) / target_bytes)
+    _add_generation(spark, spark.table(name), target, sources, files)
+    spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{target}'")
+    spark.catalog.refreshTable(name)
+    return target

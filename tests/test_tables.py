@@ -84,3 +84,21 @@ def test_append_and_drop_entry(spark, scratch):
     location = drop_table_entry(spark, table)
     assert not spark.catalog.tableExists(table)
     assert sorted(r.id for r in spark.read.parquet(location).collect()) == ["1", "2", "2"]
+
+
+def test_generations_compact_only_new_files(spark, scratch):
+    from lakesync.sinks.tables import compact_generations, compact_new_files
+
+    source = f"{scratch}/source"
+    table = name()
+    spark.range(0, 100).repartition(10).write.parquet(source)
+    assert compact_new_files(spark, table, source, scratch) == 10
+    assert compact_new_files(spark, table, source, scratch) == 0
+    spark.range(100, 150).repartition(5).write.mode("append").parquet(source)
+    assert compact_new_files(spark, table, source, scratch) == 5
+    assert sorted(r.id for r in spark.table(table).collect()) == list(range(150))
+    before = table_location(spark, table)
+    compact_generations(spark, table, scratch)
+    assert table_location(spark, table) != before
+    assert sorted(r.id for r in spark.table(table).collect()) == list(range(150))
+    assert compact_new_files(spark, table, source, scratch) == 0

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakesync.operators.changes import insert_new
-from lakesync.sinks.tables import append_rows, compact_table, table_exists
+from lakesync.sinks.tables import append_generation, compact_generations, table_exists
 from lakesync.sources.files import dated_json_scan
 
 
@@ -18,15 +18,17 @@ def load_request_log(
     as_of: str,
     backfill: bool = False,
     schema: StructType | None = None,
-    compact: bool = True,
+    compact: bool = False,
 ) -> DataFrame:
     """Load the feed's recent day folders, skipping files already loaded.
 
     Reads the folders of ``as_of`` and the day before (every folder with
     ``backfill``) with the target table's schema, keeps rows whose file base
-    name is not yet in the table (rows of one read are not deduplicated),
-    appends them and compacts the table.  An existing table gives the
-    schema; ``schema`` is needed only to create one.
+    name is not yet in the table (rows of one read are not deduplicated) and
+    appends them as one compacted generation, so a daily run writes only the
+    day's rows.  With ``compact`` all generations are then merged into one,
+    as after a backfill.  An existing table gives the schema; ``schema`` is
+    needed only to create one.
     """
     exists = table_exists(spark, table)
     if exists:
@@ -36,7 +38,7 @@ def load_request_log(
     read = dated_json_scan(spark, prefix, schema, as_of, backfill=backfill)
     if read is not None:
         new_rows = insert_new(spark.table(table), read) if exists else read
-        append_rows(spark, new_rows, table, root)
+        append_generation(spark, new_rows, table, root)
         if compact:
-            compact_table(spark, table, root)
+            compact_generations(spark, table, root)
     return spark.table(table)

@@ -287,3 +287,20 @@ def compact_generations(
     spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{target}'")
     spark.catalog.refreshTable(name)
     return target
+
+
+def append_generation(
+    spark: SparkSession, df: DataFrame, name: str, root: str, target_bytes: int = DEFAULT_TARGET_FILE_BYTES,
+    expected_rows_bytes: int | None = None,
+) -> None:
+    """Append ``df`` to generational table ``name`` as one new generation.
+
+    The rows are written as few files and appear all at once; earlier
+    generations are not rewritten.  ``expected_rows_bytes`` sizes the file
+    count (one file when unknown).
+    """
+    location = _ensure_generation_table(spark, name, df.schema, root)
+    df = evolve_schema(df, spark.table(name).schema)
+    files = math.ceil(expected_rows_bytes / target_bytes) if expected_rows_bytes else 1
+    _add_generation(spark, df, location, [], files)
+    spark.catalog.refreshTable(name)

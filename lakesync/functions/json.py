@@ -98,30 +98,36 @@ def explode_items(df: DataFrame, array_col: str, alias: str, keep: list[str]) ->
     )
 
 
-def json_kind(col: Column | str) -> Column:
-    """'array', 'object', 'scalar' or 'invalid' for JSON text; NULL for NULL.
-
-    The JSON literal ``null`` counts as a scalar.
-    """
+def json_shape(col: Column | str) -> Column:
+    """The shape of JSON text as a type string: 'ARRAY<OBJECT<...>>', 'OBJECT<...>',
+    'BIGINT', 'VOID' (the literal null) and so on; 'INVALID' when the text is
+    not JSON; NULL for NULL.  One parse per value."""
     c = F.col(col) if isinstance(col, str) else col
-    v = F.try_parse_json(c)
-    schema = F.schema_of_variant(v)
+    return F.when(c.isNotNull(), F.coalesce(F.schema_of_variant(F.try_parse_json(c)), F.lit("INVALID")))
+
+
+def json_kind(shape: Column) -> Column:
+    """'array', 'object', 'scalar' or 'invalid' from a ``json_shape``; NULL for NULL."""
     return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(v.isNull(), F.lit("invalid"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
+        F.when(shape.isNull(), F.lit(None).cast("string"))
+        .when(shape == F.lit("INVALID"), F.lit("invalid"))
+        .when(shape.startswith("ARRAY"), F.lit("array"))
+        .when(shape.startswith("OBJECT"), F.lit("object"))
         .otherwise(F.lit("scalar"))
     )
 
 
-def json_holds_object(col: Column | str) -> Column:
-    """True when JSON text is an object, or a list with at least one object."""
+def json_holds_object(col: Column | str, shape: Column) -> Column:
+    """True when JSON text is an object, or a list with at least one object.
+
+    Decided from the shape alone, except for lists whose elements differ in
+    type ('ARRAY<VARIANT>'), whose elements are then inspected.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    v = F.try_parse_json(c)
-    items = F.try_variant_get(v, "$", "array<variant>")
-    has_object_item = F.exists(items, lambda x: F.schema_of_variant(x).startswith("OBJECT"))
-    return F.coalesce(
-        F.schema_of_variant(v).startswith("OBJECT") | F.coalesce(has_object_item, F.lit(False)),
-        F.lit(False),
+    items = F.try_variant_get(F.try_parse_json(c), "$", "array<variant>")
+    mixed_has_object = F.exists(items, lambda x: F.schema_of_variant(x).startswith("OBJECT"))
+    return (
+        F.when(shape.startswith("OBJECT") | shape.startswith("ARRAY<OBJECT"), F.lit(True))
+        .when(shape.startswith("ARRAY<VARIANT"), F.coalesce(mixed_has_object, F.lit(False)))
+        .otherwise(F.lit(False))
     )

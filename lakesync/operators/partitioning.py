@@ -1,0 +1,20 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input yields fewer tasks than cores.
+
+    A Parquet file is split only at row-group boundaries, so a small table
+    often scans as one task, and CPU-heavy work on it (JSON parsing) would run
+    on one core.  Below the cluster's default parallelism the rows are
+    redistributed round-robin, a cheap shuffle of a small input.  Large
+    inputs already scan as many tasks and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakesync.functions.json import json_holds_object, json_kind
+from lakesync.functions.json import explode_items, json_holds_object, json_kind, json_shape
 from lakesync.functions.paths import (
     CUSTOMER_SEGMENT,
     REQUEST_DAY_SEGMENT,
@@ -22,6 +22,7 @@ from lakesync.functions.paths import (
     segment_count,
 )
 from lakesync.functions.times import hours_between, parse_timestamp, utc_date
+from lakesync.operators.partitioning import spread_small_input
 
 # A request-logging path has 13 segments, with this literal at position 7.
 REQUEST_PATH_SEGMENTS = 13
@@ -151,14 +152,19 @@ QUARANTINE_REASONS = ("orders_missing", "orders_malformed", "orders_empty", "bad
 
 
 def request_checks(records: DataFrame) -> DataFrame:
-    """Each record with the array of checks it fails (empty when it passes)."""
+    """Each record with the array of checks it fails (empty when it passes).
+
+    The orders text is parsed once into its shape, and the JSON checks read
+    the shape; only lists mixing element types are looked into again.
+    """
     orders = F.col("orders")
-    kind = json_kind(orders)
+    shape = F.col("_orders_shape")
+    kind = json_kind(shape)
     path = F.col("file_path")
     failures = F.array(
         F.when(orders.isNull(), F.lit("orders_missing")),
         F.when(kind.isin("invalid", "scalar"), F.lit("orders_malformed")),
-        F.when(kind.isin("array", "object") & ~json_holds_object(orders), F.lit("orders_empty")),
+        F.when(kind.isin("array", "object") & ~json_holds_object(orders, shape), F.lit("orders_empty")),
         F.when(parse_timestamp("timestamp").isNull(), F.lit("bad_timestamp")),
         F.when(
             (segment_count(path) != REQUEST_PATH_SEGMENTS)
@@ -166,11 +172,15 @@ def request_checks(records: DataFrame) -> DataFrame:
             F.lit("bad_path"),
         ),
     )
-    return records.withColumn("failed_checks", F.filter(failures, lambda r: r.isNotNull()))
+    return (
+        spread_small_input(records)
+        .withColumn("_orders_shape", json_shape(orders))
+        .withColumn("failed_checks", F.filter(failures, lambda r: r.isNotNull()))
+        .drop("_orders_shape")
+    )
 
 
 def quarantine_bad_requests(records: DataFrame) -> DataFrame:
     """One row per record and failed check, with the record's file."""
-    return request_checks(records).select(
-        F.col("file_path").alias("input_file_name"), F.explode("failed_checks").alias("reason")
-    )
+    checked = request_checks(records).select(F.col("file_path").alias("input_file_name"), "failed_checks")
+    return explode_items(checked, "failed_checks", "reason", ["input_file_name"]).select("input_file_name", "reason")

@@ -21,6 +21,7 @@ from lakesync.functions.paths import (
     path_segment,
 )
 from lakesync.functions.times import parse_timestamp
+from lakesync.operators.partitioning import spread_small_input
 
 # The eight text fields of a landed recommendation request, in file order.
 REQUEST_FIELDS = (
@@ -100,7 +101,7 @@ def recommendation_history(
     limits the parsed struct to the named recommendation fields (all 38 by
     default); kept fields have the same values either way.
     """
-    parsed = request_attributes(bronze, positions).withColumn(
+    parsed = request_attributes(spread_small_input(bronze), positions).withColumn(
         "order_recommendations", parse_json_array("orders", recommendation_schema(fields))
     )
     return explode_items(parsed, "order_recommendations", "order_recommendation", list(SILVER_COLUMNS[1:]))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from lakesync.functions.json import json_holds_object, json_kind, parse_json_array, text_struct
+from lakesync.functions.json import json_holds_object, json_kind, json_shape, parse_json_array, text_struct
 from lakesync.functions.paths import base_name, day_folder, path_segment, segment_count
 from lakesync.functions.text import as_number, as_text, as_whole_number, is_true_text, pad_postal_code
 from lakesync.functions.times import offset_to_instant, offset_to_local, parse_timestamp
@@ -37,8 +37,9 @@ def test_parse_json_array_edge_cases(spark):
 
 
 def test_json_kind_and_objects(spark):
-    rows = one_col(spark, ["[]", "[null]", '[{"a":1}]', '{"a":1}', "5", "null", "[1,2]", "{bad", None]).select(
-        "v", json_kind("v").alias("k"), json_holds_object("v").alias("o")
+    rows = one_col(spark, ["[]", "[null]", '[{"a":1}]', '{"a":1}', "5", "null", "[1,2]", "{bad", None,
+                           '[{"a":1},5]', '[[{"a":1}]]', '[null,{"b":2}]']).withColumn("s", json_shape("v")).select(
+        "v", json_kind(F.col("s")).alias("k"), json_holds_object("v", F.col("s")).alias("o")
     ).collect()
     got = {r["v"]: (r["k"], r["o"]) for r in rows}
     assert got["[]"] == ("array", False)
@@ -50,6 +51,9 @@ def test_json_kind_and_objects(spark):
     assert got["[1,2]"] == ("array", False)
     assert got["{bad"][0] == "invalid"
     assert got[None][0] is None
+    assert got['[{"a":1},5]'] == ("array", True)
+    assert got['[[{"a":1}]]'] == ("array", False)
+    assert got['[null,{"b":2}]'] == ("array", True)
 
 
 def test_times(spark):

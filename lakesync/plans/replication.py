@@ -10,14 +10,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lakesync.operators.changes import check_unique_keys, modified_since, numeric_key, upsert
 from lakesync.operators.columns import fill_default, offset_to_local, pin_types, select_columns, stringify
 from lakesync.session import cut_lineage
-from lakesync.sinks.tables import drop_table_entry, snapshot_overwrite, table_exists
+from lakesync.sinks.tables import drop_table_entry, publish_folder, snapshot_overwrite, table_exists
 
 
 @dataclass(frozen=True)
@@ -256,20 +258,15 @@ def order_change_summary(source: DataFrame, replica: DataFrame, key: str = "id")
     )
 
 
-def _page_folders(spark: SparkSession, out_dir: str) -> list[tuple[int, bool]]:
-    """Page folders already written under ``out_dir``: (number, committed)."""
+def _committed_pages(spark: SparkSession, out_dir: str) -> list[int]:
+    """Page numbers already published under ``out_dir``."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(out_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    pages = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("page="):
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            pages.append((int(name.split("=", 1)[1]), done))
-    return sorted(pages)
+    names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("page="))
 
 
 def extract_pages(
@@ -282,43 +279,40 @@ def extract_pages(
 ) -> DataFrame:
     """Extract ``candidates`` page by page with a moving key cursor.
 
-    Each step writes the ``size`` rows with the smallest keys above the
-    cursor to ``<out_dir>/page=<k>``, then moves the cursor to the page's
-    largest key; the first empty page ends the run.  Candidates are staged
-    once, range-partitioned and sorted by key, so each page's ``key >
-    cursor`` filter skips the files and row groups below the cursor.  A
-    stopped run called again with the same ``out_dir`` resumes after its
-    last committed page.  Returns the pages with a ``page`` column.
+    Each step publishes the ``size`` rows with the smallest keys above the
+    cursor as ``<out_dir>/page=<k>`` (written aside and renamed into place,
+    so a page exists whole or not at all), then moves the cursor to the
+    page's largest key; the first empty page ends the run.  Candidates are
+    staged once per run, range-partitioned and sorted by key, so each page's
+    ``key > cursor`` filter skips the files and row groups below the cursor.
+    A stopped run called again with the same ``out_dir`` resumes after its
+    last published page.  Returns the pages with a ``page`` column.
     """
-    from pyspark.sql import Observation
-
     k = numeric_key(candidates, key)
-    staged_dir = f"{out_dir}/_staged"
-    written = _page_folders(spark, out_dir)
-    committed = [n for n, done in written if done]
-    if not committed:
-        candidates.withColumn("_page_key", k).repartitionByRange("_page_key").sortWithinPartitions(
-            "_page_key"
-        ).write.mode("overwrite").parquet(staged_dir)
-    staged = spark.read.parquet(staged_dir)
+    staged_dir = f"{out_dir}/_staged-{uuid.uuid4().hex}"
+    committed = _committed_pages(spark, out_dir)
     page_no, cursor = 1, after
     if committed:
-        last = max(committed)
+        last = committed[-1]
         stats = spark.read.parquet(f"{out_dir}/page={last}").agg(
             F.count(F.lit(1)).alias("n"), F.max("_page_key").alias("top")
         ).first()
         if stats["n"] == 0:
             return _read_pages(spark, out_dir)
         page_no, cursor = last + 1, stats["top"]
+    candidates.withColumn("_page_key", k).where(F.col("_page_key") > F.lit(cursor)).repartitionByRange(
+        "_page_key"
+    ).sortWithinPartitions("_page_key").write.parquet(staged_dir)
+    staged = spark.read.parquet(staged_dir)
     while True:
-        obs = Observation(f"page_{page_no}")
+        obs = Observation(f"page_{page_no}_{uuid.uuid4().hex[:8]}")
         page = (
             staged.where(F.col("_page_key") > F.lit(cursor))
             .orderBy("_page_key")
             .limit(size)
             .observe(obs, F.count(F.lit(1)).alias("n"), F.max("_page_key").alias("top"))
         )
-        page.write.mode("overwrite").parquet(f"{out_dir}/page={page_no}")
+        publish_folder(spark, page, f"{out_dir}/page={page_no}")
         metrics = obs.get
         if metrics["n"] == 0:
             break

@@ -304,3 +304,26 @@ def append_generation(
     files = math.ceil(expected_rows_bytes / target_bytes) if expected_rows_bytes else 1
     _add_generation(spark, df, location, [], files)
     spark.catalog.refreshTable(name)
+
+
+def publish_folder(spark: SparkSession, df: DataFrame, target: str) -> bool:
+    """Write ``df`` to ``target`` all at once, unless ``target`` already exists.
+
+    The rows are written under a unique ``_pending-*`` name beside the
+    target and renamed into place, so the target appears whole or not at
+    all.  When the target exists (an earlier attempt got that far) nothing
+    is replaced and False is returned; the pending copy stays, ignored by
+    readers.
+    """
+    parent, leaf = target.rstrip("/").rsplit("/", 1)
+    pending = f"{parent}/_pending-{leaf.replace('=', '-')}-{uuid.uuid4().hex}"
+    dst, fs = _fs(spark, target)
+    if fs.exists(dst):
+        return False
+    df.write.parquet(pending)
+    src, _ = _fs(spark, pending)
+    if fs.exists(dst):
+        return False
+    if not fs.rename(src, dst):
+        raise OSError(f"could not publish {target}")
+    return True

@@ -119,3 +119,19 @@ def test_insert_new_skips_loaded_base_names(spark):
         "v string, input_file_name string",
     )
     assert sorted(r.v for r in insert_new(target, source).collect()) == ["d", "d"]
+
+
+def test_extract_pages_resumes_after_last_published_page(spark, scratch):
+    from lakesync.plans.replication import extract_pages
+    from lakesync.sinks.tables import publish_folder
+
+    df = spark.createDataFrame([(k, f"v{k}") for k in range(1, 24)], "id long, v string")
+    out = f"{scratch}/pages"
+    # a run that stopped after publishing its first page
+    first = df.where(F.col("id") <= 5).withColumn("_page_key", F.col("id"))
+    publish_folder(spark, first, f"{out}/page=1")
+    pages = extract_pages(spark, df, out, "id", size=5, after=0)
+    got = sorted((r.page, r.id) for r in pages.collect())
+    assert got == [((k - 1) // 5 + 1, k) for k in range(1, 24)]
+    # a second call finds the empty last page and reads the same pages
+    assert sorted((r.page, r.id) for r in extract_pages(spark, df, out, "id", 5, 0).collect()) == got

@@ -119,14 +119,18 @@ def replicate_incremental(
     rewrites the same rows.
     """
     changes = cut_lineage(stringify(changed_rows(source, as_of, days_back, modified_col)))
-    check_unique_keys(changes.select(numeric_key(changes, key).alias("k")), ["k"])
     if table_exists(spark, replica):
         merged = upsert(spark.table(replica), changes, key=key)
     else:
+        check_unique_keys(changes.select(numeric_key(changes, key).alias("k")), ["k"])
         merged = changes
     stats = changes.agg(F.count(F.lit(1)).alias("n")).first()
+    # The high-water mark is observed while the merged rows are written, so
+    # the new replica is not scanned a second time.
+    high_water = Observation(f"max_{uuid.uuid4().hex[:8]}")
+    merged = merged.observe(high_water, F.max(numeric_key(merged, key)).alias("max_id"))
     location = snapshot_overwrite(spark, merged, replica, root, skip_empty=False)
-    max_id = spark.table(replica).agg(F.max(numeric_key(spark.table(replica), key))).first()[0]
+    max_id = high_water.get["max_id"]
     return MergeReport(location, int(stats["n"]), max_id)
 
 

@@ -1,4 +1,4 @@
-"""Shipment reports and the reference data joined to shipments."""
+"""Shipment reports and the dimension tables joined to shipments."""
 
 from __future__ import annotations
 
@@ -63,7 +63,7 @@ def shipment_status_counts(shipments: DataFrame) -> DataFrame:
     )
 
 
-# Reference tables of the platform are small and fixed; above this many rows
+# Dimension tables of the platform are small and fixed; above this many rows
 # the joins fall back to a shuffle.
 DIMENSION_ROW_LIMIT = 100_000
 

@@ -51,4 +51,5 @@ def test_snapshot_and_upsert_from_database(spark, scratch, data_root):
     expected = orders.where(F.col("modified_datetime") >= F.lit("2024-05-30").cast("timestamp")).count()
     assert first.changed == again.changed == expected
     assert spark.table("jdbc_lake.orders").count() == expected
-    assert first.max_id == again.max_id
+    changed = orders.where(F.col("modified_datetime") >= F.lit("2024-05-30").cast("timestamp"))
+    assert first.max_id == again.max_id == changed.agg(F.max("id")).first()[0]

@@ -4,7 +4,6 @@ import json
 import os
 import time
 
-from pyspark.sql import functions as F
 
 from lakesync.plans.silver import REQUEST_SCHEMA_DDL
 from lakesync.streaming.files import add_processed_time, append_available, json_stream

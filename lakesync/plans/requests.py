@@ -8,7 +8,7 @@ folder keeps the base name, and a record can repeat inside one file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesync.functions.json import explode_items, json_holds_object, json_kind, json_shape
@@ -109,7 +109,10 @@ def request_file_audit(records: DataFrame) -> DataFrame:
 
     One shuffle groups whole rows by file, so repeats are counted per file;
     re-delivery compares each file's day folder with the earliest folder of
-    its request id over the file-level rows only.
+    its request id over the file-level rows only.  The earliest folder comes
+    from an aggregate joined back rather than a window, so a request
+    delivered very many times is split by AQE's skew handling instead of
+    landing in one window partition.
     """
     whole = F.struct(*[F.col(c) for c in records.columns])
     per_file = records.groupBy("file_path").agg(
@@ -122,8 +125,10 @@ def request_file_audit(records: DataFrame) -> DataFrame:
         day_folder("file_path", REQUEST_DAY_SEGMENT).alias("folder_date"),
         base_name("file_path").alias("request_id"),
     )
-    first_folder = F.min("folder_date").over(Window.partitionBy("request_id"))
-    flagged = files.withColumn("redelivered", F.col("folder_date") > first_folder)
+    first_folder = files.groupBy("request_id").agg(F.min("folder_date").alias("first_folder"))
+    flagged = files.join(first_folder, "request_id").withColumn(
+        "redelivered", F.col("folder_date") > F.col("first_folder")
+    )
     return flagged.groupBy("customer_id", "folder_date").agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("records").alias("records"),

@@ -7,11 +7,10 @@ column as text, printed as a cast to string prints it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -39,7 +38,6 @@ class TableSpec:
     local_time: tuple[str, ...] = ()
     upsert_key: str | None = None
     modified_col: str = "modified_datetime"
-    replica: str | None = None
 
 
 # The platform's replication rules.
@@ -53,7 +51,7 @@ PLATFORM_SPECS = {
     "integrations": TableSpec(columns=INTEGRATION_COLUMNS, defaults={"required_fields": ""}),
     "warehouses_carriers": TableSpec(pinned={"customers_integrations_id": "string"}),
     "shipments": TableSpec(),
-    "shop_orders": TableSpec(upsert_key="id", replica="orders_replica"),
+    "shop_orders": TableSpec(upsert_key="id"),
 }
 # Tables of the source schema that are never replicated.
 PLATFORM_SKIP = (
@@ -94,6 +92,9 @@ def changed_rows(source: DataFrame, as_of: str, days_back: int, modified_col: st
 
 @dataclass(frozen=True)
 class MergeReport:
+    """Outcome of an incremental run: the replica's new location, the number
+    of changed source rows merged and the replica's numeric high-water mark."""
+
     location: str | None
     changed: int
     max_id: int | None

@@ -70,3 +70,31 @@ def test_raw_log_widens_table(spark, scratch):
     rows = sorted((r["statusCode"], r["retryCount"], r["msg"]) for r in again.collect())
     assert rows == [("500", "2", None), ("502", None, "a\nb")]
     assert again.count() == 2
+
+
+def test_bronze_ingest_compacts_each_run_once(spark, scratch):
+    from lakesync.streaming.ingest import StreamPaths, ingest_bronze
+
+    landing = f"{scratch}/landing"
+    glob = f"{landing}/*/*.json"
+    paths = StreamPaths.under(f"{scratch}/bronze")
+    table = f"bronze_{os.path.basename(scratch).replace('-', '_')}.requests"
+    # Made-up request records for the test.
+    land(landing, "d1/a.json", [{"orders": "[]", "timestamp": "t1"}, {"orders": "[]", "timestamp": "t1"}])
+    land(landing, "d1/b.json", [{"orders": "[{}]", "timestamp": "t2"}])
+    first = ingest_bronze(spark, glob, paths, "2024-06-01 00:00:00", table)
+    assert first.count() == 3
+    land(landing, "d2/c.json", [{"orders": None, "timestamp": None}], age_days=20)
+    second = ingest_bronze(spark, glob, paths, "2024-06-02 00:00:00", table)
+    third = ingest_bronze(spark, glob, paths, "2024-06-03 00:00:00", table)
+    rows = sorted((r["input_file_name"].rsplit("/", 1)[-1], str(r["processed_time"])) for r in third.collect())
+    assert rows == [
+        ("a.json", "2024-06-01 00:00:00"),
+        ("a.json", "2024-06-01 00:00:00"),
+        ("b.json", "2024-06-01 00:00:00"),
+        ("c.json", "2024-06-02 00:00:00"),
+    ]
+    assert second.count() == 4
+    # the sink keeps its own rows and files; the table reads its generations
+    assert spark.read.parquet(paths.sink).count() == 4
+    assert third.columns[-2:] == ["input_file_name", "processed_time"]

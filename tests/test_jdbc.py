@@ -32,6 +32,9 @@ def test_split_read_matches_source(spark, scratch, data_root):
     plan = filtered._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [*IsNotNull(ID), *GreaterThan(ID,1200)]" in plan
     assert filtered.count() == merchants.where(F.col("id") > 1200).count()
+    query = jdbc_scan(spark, conn, "SELECT ID, NAME FROM APP.MERCHANTS WHERE ID > 1200", split_col="ID", num_partitions=3)
+    assert query.columns == ["ID", "NAME"]
+    assert sorted(r.ID for r in query.collect()) == sorted(r.id for r in merchants.where(F.col("id") > 1200).collect())
 
 
 def test_snapshot_and_upsert_from_database(spark, scratch, data_root):

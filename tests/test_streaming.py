@@ -98,3 +98,16 @@ def test_bronze_ingest_compacts_each_run_once(spark, scratch):
     # the sink keeps its own rows and files; the table reads its generations
     assert spark.read.parquet(paths.sink).count() == 4
     assert third.columns[-2:] == ["input_file_name", "processed_time"]
+
+
+def test_dated_scan_skips_missing_day_folders(spark, scratch):
+    from lakesync.sources.files import dated_json_scan
+
+    feed = f"{scratch}/feed"
+    land(feed, "2024/05/30/a.json", [{"request_time": "t", "customer_id": 1}])
+    land(feed, "2024/05/29/old.json", [{"request_time": "t0", "customer_id": 0}])
+    schema = "request_time string, customer_id bigint"
+    read = dated_json_scan(spark, feed, schema, "2024-05-31")
+    assert [r.customer_id for r in read.collect()] == [1]
+    assert dated_json_scan(spark, feed, schema, "2024-06-10") is None
+    assert sorted(r.customer_id for r in dated_json_scan(spark, feed, schema, "2024-06-10", backfill=True).collect()) == [0, 1]

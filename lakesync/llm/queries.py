@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesync.llm import bpe, languages, nb_svm, packing, quality_rules, shards, simhash
+from lakesync.llm import bpe, languages, nb_svm, packing, quality_rules, shards, simhash, suffixes
 from lakesync.llm.tables import remainder
 from lakesync.llm.vocabulary import Vocabulary
 
@@ -69,3 +69,8 @@ def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document and whether it passes the quality rules."""
     docs = table(spark, root, "documents")
     return quality_rules.judged(docs, quality_rules.fit(docs, table(spark, root, "labels")))
+
+
+def deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes that occur elsewhere."""
+    return suffixes.digests(table(spark, root, "documents"))

@@ -8,13 +8,17 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesync.llm import bpe, languages, nb_svm, packing, quality_rules, shards, simhash, suffixes
+from lakesync.llm import bpe, languages, nb_svm, neighbours, packing, quality_rules, shards, simhash, suffix_tree, suffixes
 from lakesync.llm.tables import remainder
 from lakesync.llm.vocabulary import Vocabulary
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Documents whose remainder by this is 0 are never learnt from.
 HELD_OUT_PARTS = 5
+#: The language model never learns from documents with this remainder.
+SCORED_PARTS, SCORED_PART = 7, 2
+#: Vectors whose id this divides are the search's queries.
+QUERY_STEP = 20
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -74,3 +78,15 @@ def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
 def deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the passages of 400 bytes that occur elsewhere."""
     return suffixes.digests(table(spark, root, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """The log10 probability of every document, by a suffix tree and by single words."""
+    apart = remainder(F.col("doc_id"), SCORED_PARTS) == SCORED_PART
+    scored = suffix_tree.score(table(spark, root, "documents"), ~apart)
+    return scored.select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return neighbours.nearest(table(spark, root, "embeddings"), F.col("vec_id") % QUERY_STEP == 0)

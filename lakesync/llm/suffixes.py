@@ -246,10 +246,10 @@ def prepared(docs: DataFrame) -> DataFrame:
     return docs.select(F.xxhash64("doc_id", text).alias("row"), text.alias("text"), F.struct(*(c for c in docs.columns if c != "text")).alias("rest"))
 
 
-def cut_texts(docs: DataFrame, length: int, result, schema: str) -> DataFrame:
+def cut_texts(docs: DataFrame, length: int, core: int, result, schema: str) -> DataFrame:
     """Applies ``result`` to what ``split_text`` gives for every row; ``rest`` stays beside it."""
     rows = prepared(docs)
-    joined = packed_texts(rows).join(repeats(rows.select("row", "text"), length), "row", "left")
+    joined = packed_texts(rows).join(repeats(rows.select("row", "text"), length, core), "row", "left")
     names = [c.split()[0] for c in schema.split(", ")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,22 +264,22 @@ def cut_texts(docs: DataFrame, length: int, result, schema: str) -> DataFrame:
     return joined.mapInArrow(cut, f"rest {rest}, {schema}")
 
 
-def digests(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def digests(docs: DataFrame, length: int = LENGTH, core: int = CORE) -> DataFrame:
     """``doc_id``, the bytes of each text, how many go in how many runs, and the SHA-256 of the rest.
 
     Null counts as empty; repeated rows repeat each other.
     """
     result = lambda kept, cut, spans: (len(kept) + cut, cut, spans, hashlib.sha256(kept).hexdigest())
     schema = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    return cut_texts(docs.select("doc_id", "text"), length, result, schema).select("rest.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    return cut_texts(docs.select("doc_id", "text"), length, core, result, schema).select("rest.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, core: int = CORE) -> DataFrame:
     """``docs`` without the repeated passages; rows of which nothing is left go.
 
     A character that a cut splits goes too.  ``n_chars``, if there, is counted anew.
     """
-    kept = cut_texts(docs, length, lambda kept, cut, spans: (kept.decode("utf-8", "ignore"), cut), "left_text string, cut long")
+    kept = cut_texts(docs, length, core, lambda kept, cut, spans: (kept.decode("utf-8", "ignore"), cut), "left_text string, cut long")
     text = F.col("left_text")
     fresh = {"text": text, "n_chars": F.length(text).cast("long")}
     columns = [fresh[c].alias(c) if c in fresh else F.col("rest").getField(c).alias(c) for c in docs.columns]

@@ -101,9 +101,14 @@ def explode_items(df: DataFrame, array_col: str, alias: str, keep: list[str]) ->
 def json_shape(col: Column | str) -> Column:
     """The shape of JSON text as a type string: 'ARRAY<OBJECT<...>>', 'OBJECT<...>',
     'BIGINT', 'VOID' (the literal null) and so on; 'INVALID' when the text is
-    not JSON; NULL for NULL.  One parse per value."""
+    not JSON; NULL for NULL.
+
+    Variants refuse repeated keys and very large texts.  What ``from_json``
+    still reads as a list of objects, as ``parse_json_array`` does, counts as
+    one."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.isNotNull(), F.coalesce(F.schema_of_variant(F.try_parse_json(c)), F.lit("INVALID")))
+    objects = F.when(F.from_json(c, "array<struct<any: string>>").isNotNull(), F.lit("ARRAY<OBJECT<>>"))
+    return F.when(c.isNotNull(), F.coalesce(F.schema_of_variant(F.try_parse_json(c)), objects, F.lit("INVALID")))
 
 
 def json_kind(shape: Column) -> Column:

@@ -12,14 +12,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def as_text(col: Column | str) -> Column:
     """Cast any column to its text form (NULL stays NULL)."""
     return (F.col(col) if isinstance(col, str) else col).cast("string")
 
 
 def as_number(col: Column | str) -> Column:
-    """Read text as a double; text that is not a number gives NULL."""
-    return (F.col(col) if isinstance(col, str) else col).try_cast("double")
+    """Read text as a double; text that is not a decimal number ('7d', 'NaN') gives NULL."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.cast("string").rlike(DECIMAL_NUMBER), c.try_cast("double"))
 
 
 def as_whole_number(col: Column | str) -> Column:

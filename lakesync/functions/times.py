@@ -11,6 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+DATE_AND_TIME = r"^\s*\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}"
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -19,9 +22,10 @@ def parse_timestamp(col: Column | str) -> Column:
     """Request-time text to an instant.
 
     Accepts ISO date-times with ``T`` or a space, an optional fraction and an
-    optional ``Z`` or offset; epoch digits, empty text and words give NULL.
+    optional ``Z`` or offset.  Anything without a full date and a time gives
+    NULL: epoch digits, a bare date, year or time, empty text and words.
     """
-    return _c(col).try_cast("timestamp")
+    return F.when(_c(col).rlike(DATE_AND_TIME), _c(col).try_cast("timestamp"))
 
 
 def offset_to_local(col: Column | str) -> Column:

@@ -8,6 +8,8 @@ write under a new folder in the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakesync.operators import changes
@@ -15,7 +17,7 @@ from lakesync.plans import feeds, recommendations, replication, requests, shipme
 from lakesync.plans.silver import bronze_from_records
 from lakesync.plans.silver import recommendation_history as build_history
 from lakesync.session import run_dir
-from lakesync.sinks.tables import register_table
+from lakesync.sinks.tables import register_table, table_exists
 from lakesync.sources.lake import read_table
 
 # The run the lake's tables describe: replication runs on AS_OF, and the
@@ -262,7 +264,7 @@ def order_change_summary(spark: SparkSession, root: str) -> DataFrame:
 # table versions under a new folder of the shared checkpoint folder.
 LAKE_DB = "lake"
 # Where the lake's replica of each incremental table is kept in ``root``.
-EXISTING_REPLICAS = {"shop_orders": "orders_replica"}
+EXISTING_REPLICAS = {"shop_orders": "orders_replica", "carrier_ziptable": "carrier_ziptable_replica"}
 CATCH_UP_DAYS = 4
 
 
@@ -270,13 +272,22 @@ def _lake_root(spark: SparkSession) -> str:
     return run_dir(spark, "lake")
 
 
-def _register_existing_replica(spark: SparkSession, root: str, name: str) -> str:
-    """Point ``lake.<name>`` at the replica stored in ``root`` and return the table name."""
-    replica = f"{LAKE_DB}.{name}"
-    register_table(spark, replica, f"{root.rstrip('/')}/{EXISTING_REPLICAS[name]}.parquet", _lake_root(spark))
+def _replica(spark: SparkSession, root: str, name: str, job: str) -> str:
+    """The replica that ``job`` keeps of a source table in ``root``.
+
+    The first run starts from the replica stored in ``root``; later runs go on
+    from what earlier ones merged.
+    """
+    replica = f"{_replica_db(root, job)}.{name}"
+    if not table_exists(spark, replica):
+        register_table(spark, replica, f"{root.rstrip('/')}/{EXISTING_REPLICAS[name]}.parquet", _lake_root(spark))
     return replica
 
 
+def _replica_db(root: str, job: str) -> str:
+    return f"{LAKE_DB}_{job}_{zlib.crc32(root.rstrip('/').encode()):08x}"
+
+
 def _snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
     replica = f"{LAKE_DB}.{name}"
     replication.snapshot_table(
@@ -305,39 +316,43 @@ def snapshot_shipments(spark: SparkSession, root: str) -> DataFrame:
     return _snapshot(spark, root, "shipments")
 
 
-def _incremental(spark: SparkSession, root: str, days_back: int) -> DataFrame:
-    replica = _register_existing_replica(spark, root, "shop_orders")
-    replication.replicate_incremental(
-        spark, read_table(spark, root, "shop_orders"), replica, _lake_root(spark), AS_OF, days_back
-    )
+def _incremental(spark: SparkSession, root: str, name: str, job: str, as_of: str, days_back: int) -> DataFrame:
+    replica = _replica(spark, root, name, job)
+    source = read_table(spark, root, name)
+    replication.replicate_incremental(spark, source, replica, _lake_root(spark), as_of, days_back)
     return spark.table(replica)
 
 
-def replicate_orders_incremental(spark: SparkSession, root: str) -> DataFrame:
+def replicate_orders_incremental(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Upsert orders changed since midnight one day before the run date."""
-    return _incremental(spark, root, LOOKBACK_DAYS)
+    return _incremental(spark, root, "shop_orders", "incremental", as_of, LOOKBACK_DAYS)
 
 
-def replicate_orders_catch_up(spark: SparkSession, root: str) -> DataFrame:
+def replicate_orders_catch_up(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Upsert orders changed in the last four days, after an outage."""
-    return _incremental(spark, root, CATCH_UP_DAYS)
+    return _incremental(spark, root, "shop_orders", "catch_up", as_of, CATCH_UP_DAYS)
+
+
+def replicate_carrier_ziptable(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Upsert carrier zip rows changed since midnight one day before the run date."""
+    return _incremental(spark, root, "carrier_ziptable", "incremental", as_of, LOOKBACK_DAYS)
 
 
 def upsert_all_orders(spark: SparkSession, root: str) -> DataFrame:
     """Merge every source order into the replica."""
-    replica = _register_existing_replica(spark, root, "shop_orders")
+    replica = _replica(spark, root, "shop_orders", "upsert_all")
     replication.upsert_all(spark, read_table(spark, root, "shop_orders"), replica, _lake_root(spark))
     return spark.table(replica)
 
 
 def replicate_schema(spark: SparkSession, root: str) -> DataFrame:
     """Replicate every application table of the source catalog; returns the run report."""
-    _register_existing_replica(spark, root, "shop_orders")
+    _replica(spark, root, "shop_orders", "schema")
 
     def read_source(name: str) -> DataFrame:
         return read_table(spark, root, name)
 
     run = replication.replicate_schema(
-        spark, read_table(spark, root, "source_tables"), read_source, LAKE_DB, _lake_root(spark), AS_OF
+        spark, read_table(spark, root, "source_tables"), read_source, _replica_db(root, "schema"), _lake_root(spark), AS_OF
     )
     return run.report

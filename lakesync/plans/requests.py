@@ -22,7 +22,6 @@ from lakesync.functions.paths import (
     segment_count,
 )
 from lakesync.functions.times import hours_between, parse_timestamp, utc_date
-from lakesync.operators.partitioning import spread_small_input
 
 # A request-logging path has 13 segments, with this literal at position 7.
 REQUEST_PATH_SEGMENTS = 13
@@ -30,15 +29,17 @@ REQUEST_KIND_SEGMENT = 7
 REQUEST_KIND = "RECOMMENDATION_REQUEST"
 
 
-def first_deliveries(records: DataFrame) -> DataFrame:
+def first_deliveries(records: DataFrame, fields: tuple[str, ...] = ("orders", "timestamp")) -> DataFrame:
     """One row per request id: the earliest delivery, with delivery counts.
 
+    Of the record only ``fields`` are read and moved.
+
     Earliest by file_modified, then by the smaller file_path.  Records are
     first combined per file, then per request id; both steps keep a single
     small struct per group, so a hot customer never forms a large group.
     """
     per_file = records.groupBy(base_name("file_path").alias("request_id"), "file_path").agg(
-        F.min(F.struct("file_modified", "file_path", "orders", "timestamp")).alias("first"),
+        F.min(F.struct("file_modified", "file_path", *fields)).alias("first"),
         F.count(F.lit(1)).alias("records"),
     )
     per_request = per_file.groupBy("request_id").agg(
@@ -53,8 +54,7 @@ def first_deliveries(records: DataFrame) -> DataFrame:
         path_segment(path, REQUEST_TYPE_SEGMENT).alias("request_type"),
         path.alias("input_file_name"),
         F.col("first.file_modified").alias("file_modified"),
-        F.col("first.orders").alias("orders"),
-        F.col("first.timestamp").alias("timestamp"),
+        *(F.col(f"first.{name}").alias(name) for name in fields),
         "deliveries",
         "records",
     )
@@ -67,7 +67,7 @@ def dedupe_request_deliveries(records: DataFrame) -> DataFrame:
 
 def hourly_request_load(records: DataFrame) -> DataFrame:
     """Requests per UTC hour and the busiest customer's share of them."""
-    requests = first_deliveries(records).select(
+    requests = first_deliveries(records, ("timestamp",)).select(
         F.date_trunc("hour", parse_timestamp("timestamp")).alias("hour"), "customer_id"
     ).where(F.col("hour").isNotNull())
     per_customer = requests.groupBy("hour", "customer_id").agg(F.count(F.lit(1)).alias("n"))
@@ -178,7 +178,7 @@ def request_checks(records: DataFrame) -> DataFrame:
         ),
     )
     return (
-        spread_small_input(records)
+        records
         .withColumn("_orders_shape", json_shape(orders))
         .withColumn("failed_checks", F.filter(failures, lambda r: r.isNotNull()))
         .drop("_orders_shape")

@@ -53,7 +53,7 @@ def on_time_ship_rate(shipments: DataFrame) -> DataFrame:
 def shipment_status_counts(shipments: DataFrame) -> DataFrame:
     """Live shipments, weight and tracked shipments per customer and status."""
     return (
-        shipments.where(F.col("is_deleted") != F.lit(True))
+        shipments.where(~F.coalesce("is_deleted", F.lit(False)))
         .groupBy("customer_id", "status")
         .agg(
             F.count(F.lit(1)).alias("shipments"),

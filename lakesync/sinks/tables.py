@@ -206,6 +206,12 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder if it does not exist."""
+    p, fs = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def _compacted_sources(spark: SparkSession, location: str) -> set[str]:
     pattern = f"{location.rstrip('/')}/gen-*/_sources"
     p, fs = _fs(spark, pattern)
@@ -215,10 +221,11 @@ def _compacted_sources(spark: SparkSession, location: str) -> set[str]:
     return {r["file"] for r in spark.read.parquet(pattern).select("file").collect()}
 
 
-def _add_generation(spark: SparkSession, df: DataFrame, location: str, sources: list[str], files: int) -> None:
+def _add_generation(spark: SparkSession, df: DataFrame, location: str, sources: list[str], files: int | None) -> None:
+    """``files`` counts the files to write; without it Spark cuts the rows into files of even size in parallel."""
     tag = uuid.uuid4().hex
     staging = f"{location.rstrip('/')}/_staging-{tag}"
-    df.coalesce(max(1, files)).write.parquet(staging)
+    (df.coalesce(max(1, files)) if files is not None else df.hint("rebalance")).write.parquet(staging)
     spark.createDataFrame([(s,) for s in sources], "file string").coalesce(1).write.parquet(f"{staging}/_sources")
     src, fs = _fs(spark, staging)
     dst, _ = _fs(spark, f"{location.rstrip('/')}/gen-{tag}")
@@ -247,15 +254,19 @@ def compact_new_files(
     source_location: str,
     root: str,
     target_bytes: int = DEFAULT_TARGET_FILE_BYTES,
+    schema: StructType | None = None,
 ) -> int:
     """Add the source files not yet in table ``name`` as one compacted generation.
 
     ``source_location`` is read for its committed files (a stream sink's
     log is honoured) and left untouched.  Only files new since the last call
     are read and rewritten, so the cost follows the new data, not the
-    table's size.  Returns the number of source files added.
+    table's size.  With ``schema``, a source that has no file yet gives an
+    empty table.  Returns the number of source files added.
     """
-    source = spark.read.parquet(source_location)
+    if schema is not None:
+        ensure_folder(spark, source_location)
+    source = (spark.read.schema(schema) if schema is not None else spark.read).parquet(source_location)
     location = _ensure_generation_table(spark, name, source.schema, root)
     done = _compacted_sources(spark, location)
     new = sorted(set(source.inputFiles()) - done)
@@ -289,20 +300,15 @@ def compact_generations(
     return target
 
 
-def append_generation(
-    spark: SparkSession, df: DataFrame, name: str, root: str, target_bytes: int = DEFAULT_TARGET_FILE_BYTES,
-    expected_rows_bytes: int | None = None,
-) -> None:
+def append_generation(spark: SparkSession, df: DataFrame, name: str, root: str) -> None:
     """Append ``df`` to generational table ``name`` as one new generation.
 
-    The rows are written as few files and appear all at once; earlier
-    generations are not rewritten.  ``expected_rows_bytes`` sizes the file
-    count (one file when unknown).
+    The rows are written in parallel and appear all at once; earlier
+    generations are not rewritten.
     """
     location = _ensure_generation_table(spark, name, df.schema, root)
     df = evolve_schema(df, spark.table(name).schema)
-    files = math.ceil(expected_rows_bytes / target_bytes) if expected_rows_bytes else 1
-    _add_generation(spark, df, location, [], files)
+    _add_generation(spark, df, location, [], None)
     spark.catalog.refreshTable(name)
 
 

@@ -8,9 +8,8 @@ write under a new folder in the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-import zlib
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakesync.operators import changes
 from lakesync.plans import feeds, recommendations, replication, requests, shipments
@@ -272,22 +271,24 @@ def _lake_root(spark: SparkSession) -> str:
     return run_dir(spark, "lake")
 
 
-def _replica(spark: SparkSession, root: str, name: str, job: str) -> str:
-    """The replica that ``job`` keeps of a source table in ``root``.
+# Table property with the stored replica that a replica started from.
+STARTED_FROM = "replica.started_from"
+
+
+def _replica(spark: SparkSession, root: str, name: str, db: str) -> str:
+    """The replica of a source table that ``db`` keeps.
 
     The first run starts from the replica stored in ``root``; later runs go on
-    from what earlier ones merged.
+    from what earlier ones merged.  Only another ``root`` starts it anew.
     """
-    replica = f"{_replica_db(root, job)}.{name}"
-    if not table_exists(spark, replica):
-        register_table(spark, replica, f"{root.rstrip('/')}/{EXISTING_REPLICAS[name]}.parquet", _lake_root(spark))
+    replica, start = f"{db}.{name}", f"{root.rstrip('/')}/{EXISTING_REPLICAS[name]}.parquet"
+    known = table_exists(spark, replica) and spark.sql(f"SHOW TBLPROPERTIES {replica}").where(F.col("key") == STARTED_FROM).first()
+    if not known or known.value != start:
+        register_table(spark, replica, start, _lake_root(spark))
+        spark.sql(f"ALTER TABLE {replica} SET TBLPROPERTIES ('{STARTED_FROM}' = '{start}')")
     return replica
 
 
-def _replica_db(root: str, job: str) -> str:
-    return f"{LAKE_DB}_{job}_{zlib.crc32(root.rstrip('/').encode()):08x}"
-
-
 def _snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
     replica = f"{LAKE_DB}.{name}"
     replication.snapshot_table(
@@ -316,8 +317,8 @@ def snapshot_shipments(spark: SparkSession, root: str) -> DataFrame:
     return _snapshot(spark, root, "shipments")
 
 
-def _incremental(spark: SparkSession, root: str, name: str, job: str, as_of: str, days_back: int) -> DataFrame:
-    replica = _replica(spark, root, name, job)
+def _incremental(spark: SparkSession, root: str, name: str, db: str, as_of: str, days_back: int) -> DataFrame:
+    replica = _replica(spark, root, name, db)
     source = read_table(spark, root, name)
     replication.replicate_incremental(spark, source, replica, _lake_root(spark), as_of, days_back)
     return spark.table(replica)
@@ -325,34 +326,34 @@ def _incremental(spark: SparkSession, root: str, name: str, job: str, as_of: str
 
 def replicate_orders_incremental(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Upsert orders changed since midnight one day before the run date."""
-    return _incremental(spark, root, "shop_orders", "incremental", as_of, LOOKBACK_DAYS)
+    return _incremental(spark, root, "shop_orders", f"{LAKE_DB}_daily", as_of, LOOKBACK_DAYS)
 
 
 def replicate_orders_catch_up(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Upsert orders changed in the last four days, after an outage."""
-    return _incremental(spark, root, "shop_orders", "catch_up", as_of, CATCH_UP_DAYS)
+    return _incremental(spark, root, "shop_orders", f"{LAKE_DB}_catch_up", as_of, CATCH_UP_DAYS)
 
 
 def replicate_carrier_ziptable(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Upsert carrier zip rows changed since midnight one day before the run date."""
-    return _incremental(spark, root, "carrier_ziptable", "incremental", as_of, LOOKBACK_DAYS)
+    return _incremental(spark, root, "carrier_ziptable", f"{LAKE_DB}_daily", as_of, LOOKBACK_DAYS)
 
 
 def upsert_all_orders(spark: SparkSession, root: str) -> DataFrame:
     """Merge every source order into the replica."""
-    replica = _replica(spark, root, "shop_orders", "upsert_all")
+    replica = _replica(spark, root, "shop_orders", f"{LAKE_DB}_repair")
     replication.upsert_all(spark, read_table(spark, root, "shop_orders"), replica, _lake_root(spark))
     return spark.table(replica)
 
 
 def replicate_schema(spark: SparkSession, root: str) -> DataFrame:
     """Replicate every application table of the source catalog; returns the run report."""
-    _replica(spark, root, "shop_orders", "schema")
+    _replica(spark, root, "shop_orders", LAKE_DB)
 
     def read_source(name: str) -> DataFrame:
         return read_table(spark, root, name)
 
     run = replication.replicate_schema(
-        spark, read_table(spark, root, "source_tables"), read_source, _replica_db(root, "schema"), _lake_root(spark), AS_OF
+        spark, read_table(spark, root, "source_tables"), read_source, LAKE_DB, _lake_root(spark), AS_OF
     )
     return run.report

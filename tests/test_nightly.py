@@ -29,7 +29,7 @@ def night(spark, scratch):
 
     def silver_files():
         rows = nightly.update_history(spark, bronze, f"{db}.silver", silver)
-        return sorted(r.request_id.removesuffix(".json") for r in rows.collect())
+        return sorted((r.request_id.removesuffix(".json"), str(r.processed_time)[:10]) for r in rows.collect())
 
     return f"{scratch}/landing", ingest, silver_files
 
@@ -40,7 +40,7 @@ def test_first_run_with_nothing_landed_gives_empty_tables(night):
     assert silver_files() == []
     land(landing, "a", "S")
     ingest("2024-05-31 00:00:00")
-    assert silver_files() == ["a"]
+    assert silver_files() == [("a", "2024-05-31")]
 
 
 def test_silver_catches_up_after_a_failed_night_and_late_files(night):
@@ -49,11 +49,11 @@ def test_silver_catches_up_after_a_failed_night_and_late_files(night):
     ingest("2024-05-30 00:00:00")  # the run stops here: silver isn't updated
     land(landing, "b", "M")
     ingest("2024-05-31 00:00:00")
-    assert silver_files() == ["a", "b"]
+    assert silver_files() == [("a", "2024-05-30"), ("b", "2024-05-31")]
     land(landing, "c", "L")
     ingest("2024-05-31 00:00:00")  # a rerun with the same run time
-    assert silver_files() == ["a", "b", "c"]
-    assert silver_files() == ["a", "b", "c"]
+    for _ in range(2):
+        assert silver_files() == [("a", "2024-05-30"), ("b", "2024-05-31"), ("c", "2024-05-31")]
 
 
 def test_replica_keeps_what_earlier_runs_merged(spark, data_root):

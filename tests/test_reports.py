@@ -132,21 +132,3 @@ def test_latency_p95_within_rank_tolerance(spark, data_root):
         assert r.calls == e.calls
         if e.ms:
             assert _within_rank([float(x) for x in e.ms], r.p95_ms, 0.95)
-
-
-def test_history_update_appends_each_night_once(spark, scratch):
-    from lakesync.plans.nightly import update_history
-
-    def bronze_for(run_time, rows):
-        return bronze_from_records(record(spark, rows), run_time)
-
-    night1 = [("1001", "S", 3, "a", json.dumps([rec(order_id="1"), rec(order_id="2")]), "2024-05-03T10:00:00Z")]
-    night2 = [("1001", "S", 4, "b", json.dumps([rec(order_id="3")]), "2024-05-04T10:00:00Z")]
-    table = f"hist_{scratch.rsplit('-', 1)[-1].lower()}.history"
-    b1 = bronze_for("2024-05-04 00:00:00", night1)
-    update_history(spark, b1, table, scratch, "2024-05-04 00:00:00")
-    both = b1.unionByName(bronze_for("2024-05-05 00:00:00", night2))
-    update_history(spark, both, table, scratch, "2024-05-05 00:00:00")
-    update_history(spark, both, table, scratch, "2024-05-05 00:00:00")
-    got = sorted((r.order_recommendation.order_id, str(r.processed_time)) for r in spark.table(table).collect())
-    assert got == [("1", "2024-05-04 00:00:00"), ("2", "2024-05-04 00:00:00"), ("3", "2024-05-05 00:00:00")]

@@ -17,22 +17,25 @@ from lakesync.llm.tables import written
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in no language: those without text or without a letter."""
-    found = languages.identify(docs, languages.learn(docs))
-    rejected = found.where(F.col("lang_pred") == languages.UNDETERMINED).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    found = languages.identify(docs, languages.learn(docs), whole_rows=True)
+    return found.where(F.col("lang_pred") != languages.UNDETERMINED).select("doc.*")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that fail the text rules or that the quality model finds bad."""
     model = quality_rules.fit(docs, table(spark, sf_dir, "labels"))
-    rejected = quality_rules.judged(docs, model).where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return quality_rules.judged(docs, model, whole_rows=True).where("kept").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keeps one document of each group of near copies.
+
+    Rows are told apart by a hash of id and text, as ids can be null or repeated.
+    """
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct(*docs.columns).alias("doc"))
+    groups = simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "doc.text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

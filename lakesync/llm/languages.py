@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesync.llm.tables import documents
+from lakesync.llm.tables import documents, whole, with_whole
 from lakesync.llm.texts import U64, mixed, pieces
 
 DIMENSIONS = 1024
 UNDETERMINED = "und"
+SCHEMA = "doc_id long, lang_pred string, score double"
 
 #: Letter classes: 0 for anything but a letter, 1 to 26 for a to z, and 101 more that all other letters share.
 CLASSES = 128
@@ -112,11 +113,12 @@ def learn(docs: DataFrame, lang_col: str = "lang") -> dict[str, np.ndarray]:
     return {lang: v / np.sqrt(v @ v) for lang, v in sorted(profiles.items()) if v.any()}
 
 
-def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
+def identify(docs: DataFrame, profiles: dict[str, np.ndarray], whole_rows: bool = False) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (the cosine, never below 0) for every row.
 
     A null text, one without a letter, and any text if no language is known
     get ``und`` and 0.  Ties go to the language first in alphabetical order.
+    With ``whole_rows`` all columns of ``docs`` come along in ``doc``.
     """
     names = np.array([*profiles, UNDETERMINED], dtype=object)
     shared = docs.sparkSession.sparkContext.broadcast(np.array([*profiles.values(), np.zeros(DIMENSIONS)], np.float32))
@@ -131,6 +133,9 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
                 known = np.bincount(owners, minlength=piece.num_rows) > 0
                 angles = (sums @ languages.T) / np.maximum(np.sqrt(np.einsum("ij,ij->i", sums, sums)), 1e-9)[:, None]
                 best, score = np.where(known, angles.argmax(1), best), np.where(known, np.clip(angles.max(1), 0, 1), 0.0)
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score.astype(float))], ["doc_id", "lang_pred", "score"])
+            columns = {"doc_id": piece.column("doc_id"), "lang_pred": pa.array(names[best], pa.string()), "score": pa.array(score.astype(float))}
+            yield pa.RecordBatch.from_pydict(columns | ({"doc": piece.column("doc")} if whole_rows else {}))
 
-    return documents(docs).mapInArrow(cosines, "doc_id long, lang_pred string, score double")
+    if whole_rows:
+        return documents(docs, whole(docs)).mapInArrow(cosines, with_whole(SCHEMA, docs))
+    return documents(docs).mapInArrow(cosines, SCHEMA)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lakesync.llm.features import SIZE, calibrated, distinct_ngrams, probability
-from lakesync.llm.tables import documents, labelled_sample
+from lakesync.llm.tables import documents, labelled_sample, whole, with_whole
 from lakesync.llm.texts import U64, Texts, mixed, pieces, repeated
 
 MIN_WORDS = 50
@@ -122,10 +122,11 @@ def repeated_words(texts: Texts, window: int = 3) -> np.ndarray:
     return np.bincount(owners[covered], minlength=len(texts))
 
 
-def judged(docs: DataFrame, model: Model, min_probability: float = MIN_PROBABILITY) -> DataFrame:
+def judged(docs: DataFrame, model: Model, min_probability: float = MIN_PROBABILITY, whole_rows: bool = False) -> DataFrame:
     """Statistics and verdict of every row, with the columns of ``SCHEMA``.
 
     Null and empty texts have no word and fail; repeated rows each get a row.
+    With ``whole_rows`` all columns of ``docs`` come along in ``doc``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -137,6 +138,9 @@ def judged(docs: DataFrame, model: Model, min_probability: float = MIN_PROBABILI
             good = shared.value.score(texts)
             columns = [words, texts.totals(~texts.spaces & STARTS_CHAR[texts.data]), texts.totals(SYMBOL[texts.data]), repeated_lines(texts), again]
             arrays = [pa.array(x.astype(np.int64)) for x in columns] + [pa.array(failed), pa.array(~failed & (good >= min_probability)), pa.array(good)]
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), *arrays], [x.split()[0] for x in SCHEMA.split(", ")])
+            found = dict(zip((x.split()[0] for x in SCHEMA.split(", ")), [piece.column("doc_id"), *arrays], strict=True))
+            yield pa.RecordBatch.from_pydict(found | ({"doc": piece.column("doc")} if whole_rows else {}))
 
+    if whole_rows:
+        return documents(docs, whole(docs)).mapInArrow(rules, with_whole(SCHEMA, docs))
     return documents(docs).mapInArrow(rules, SCHEMA)

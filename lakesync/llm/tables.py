@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakesync.session import run_dir
 
@@ -25,6 +26,16 @@ def documents(df: DataFrame, *more: Column, id_col: str = "doc_id", text_col: st
     return df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), *more)
 
 
+def whole(df: DataFrame) -> Column:
+    """All columns of a row in one, ``doc``, to keep beside a verdict on its text."""
+    return F.struct(*(df[c] for c in df.columns)).alias("doc")
+
+
+def with_whole(schema: str, df: DataFrame) -> StructType:
+    """``schema`` followed by the column that ``whole`` makes."""
+    return StructType.fromDDL(schema).add("doc", df.select(whole(df)).schema["doc"].dataType)
+
+
 def remainder(doc_id: Column, parts: int) -> Column:
     """CRC-32 of the id as text, modulo ``parts``: a split that never changes.  A null id gives 0."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % parts, F.lit(0)).cast("int")

@@ -87,9 +87,9 @@ def fit(docs: DataFrame, labels: DataFrame, column: str = "quality", rows_per_cl
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("y"), lists], ["doc_id", "y", "grams"])
 
     sample = labelled_sample(docs, labels, column, rows_per_class)
-    found = sorted(sample.mapInArrow(grams, "doc_id long, y int, grams array<int>").toArrow().to_pylist(), key=lambda r: r["doc_id"])
-    y = np.array([r["y"] for r in found], int)
-    rows = [np.array(r["grams"], np.int64) for r in found]
+    found = sample.mapInArrow(grams, "doc_id long, y int, grams array<int>").toArrow().sort_by("doc_id")
+    y = found["y"].to_numpy().astype(int)
+    rows = [row.values.to_numpy() for row in found["grams"]]
     flat = Model(np.zeros(SIZE), np.zeros(SIZE), 0.0, (1.0, float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))))
     apart = np.arange(len(y)) % CURVE_SHARE == 0
     if min(np.bincount(y[~apart], minlength=2)) == 0:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from lakesync.llm.features import SIZE, calibrated, distinct_ngrams, probability
@@ -83,13 +84,12 @@ def fit(docs: DataFrame, labels: DataFrame, column: str = "quality", rows_per_cl
     fitted = np.arange(len(y)) % CURVE_SHARE != 0
     if min(np.bincount(y[fitted], minlength=2)) == 0:
         return Model(np.zeros(SIZE), 0.0, (1.0, float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))))
-    lengths = [len(x) for x in found.column("grams").to_pylist()]
-    owners = np.repeat(np.arange(len(y)), lengths)
-    numbers = np.concatenate([np.asarray(c.flatten()) for c in found.column("grams").chunks]).astype(np.int64)
-    values = np.sqrt(np.concatenate([np.asarray(c.flatten()) for c in found.column("counts").chunks]).astype(float))
-    values /= np.maximum(np.sqrt(np.bincount(owners, values * values, len(y))), 1e-9)[owners]
+    owners = np.repeat(np.arange(len(y), dtype=np.int32), pc.list_value_length(found["grams"]).to_numpy())
+    numbers = pc.list_flatten(found["grams"]).to_numpy()
+    values = np.sqrt(pc.list_flatten(found["counts"]).to_numpy().astype(np.float32))
+    values /= np.maximum(np.sqrt(np.bincount(owners, values * values, len(y))), 1e-9).astype(np.float32)[owners]
     own = fitted[owners]
-    weights, offset = logistic_regression((np.cumsum(fitted) - 1)[owners[own]], numbers[own], values[own], y[fitted])
+    weights, offset = logistic_regression((np.cumsum(fitted, dtype=np.int32) - 1)[owners[own]], numbers[own], values[own], y[fitted])
     margins = np.bincount(owners, values * weights[numbers], len(y)) + offset
     return Model(weights, offset, calibrated(margins[~fitted], y[~fitted]))
 

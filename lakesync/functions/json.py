@@ -136,3 +136,19 @@ def json_holds_object(col: Column | str, shape: Column) -> Column:
         .when(shape.startswith("ARRAY<VARIANT"), F.coalesce(mixed_has_object, F.lit(False)))
         .otherwise(F.lit(False))
     )
+
+
+# A JSON number, after any text and whole strings since the last one.  The marks are private-use characters.
+NUMBER = r'\G([^"\d-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"\d-]*+)*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=[\s,\]}])'
+MARKED_NUMBER = '"?\ue000(-?\\d[^\ue000]*)\ue000"?'
+
+
+def json_texts(col: str) -> Column:
+    """The top-level fields of a JSON object as a map of texts; NULL if it can't be read.
+
+    Strings are taken as they are, nested values as JSON text, and numbers as
+    written: the parser would turn ``1.50`` into ``1.5``, so it gets them as
+    marked strings.
+    """
+    marked = F.regexp_replace(F.col(col), NUMBER, '$1"\ue000$2\ue000"')
+    return F.transform_values(F.from_json(marked, "map<string,string>"), lambda _, v: F.regexp_replace(v, MARKED_NUMBER, "$1"))

@@ -11,14 +11,14 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lakesync.operators.changes import check_unique_keys, modified_since, numeric_key, upsert
 from lakesync.operators.columns import fill_default, offset_to_local, pin_types, select_columns, stringify
 from lakesync.session import cut_lineage
-from lakesync.sinks.tables import drop_table_entry, publish_folder, snapshot_overwrite, table_exists
+from lakesync.sinks.tables import drop_table_entry, move_folder, snapshot_overwrite, table_exists
 
 
 @dataclass(frozen=True)
@@ -136,8 +136,11 @@ def replicate_incremental(
 
 
 def upsert_all(spark: SparkSession, source: DataFrame, replica: str, root: str, key: str = "id") -> str | None:
-    """Merge every source row into the replica (first load or repair)."""
-    changes = stringify(source)
+    """Merge every source row into the replica (first load or repair).
+
+    The source is read once, as a live database can change between reads.
+    """
+    changes = cut_lineage(stringify(source))
     if table_exists(spark, replica):
         merged = upsert(spark.table(replica), changes, key=key)
     else:
@@ -263,6 +266,10 @@ def order_change_summary(source: DataFrame, replica: DataFrame, key: str = "id")
     )
 
 
+#: Bits of a monotonically increasing id that count rows within a partition.
+PLACE_BITS = 33
+
+
 def _committed_pages(spark: SparkSession, out_dir: str) -> list[int]:
     """Page numbers already published under ``out_dir``."""
     jvm = spark.sparkContext._jvm
@@ -282,46 +289,39 @@ def extract_pages(
     size: int = 10000,
     after: int = 0,
 ) -> DataFrame:
-    """Extract ``candidates`` page by page with a moving key cursor.
-
-    Each step publishes the ``size`` rows with the smallest keys above the
-    cursor as ``<out_dir>/page=<k>`` (written aside and renamed into place,
-    so a page exists whole or not at all), then moves the cursor to the
-    page's largest key; the first empty page ends the run.  Candidates are
-    staged once per run, range-partitioned and sorted by key, so each page's
-    ``key > cursor`` filter skips the files and row groups below the cursor.
-    A stopped run called again with the same ``out_dir`` resumes after its
-    last published page.  Returns the pages with a ``page`` column.
+    """Cut ``candidates`` into pages of ``size`` rows by ascending key above ``after``.
+
+    Page k is ``<out_dir>/page=<k>``.  All pages are made together, in a fixed
+    number of jobs: the rows are sorted in key ranges once, the sizes of the
+    ranges give each row its rank, and the rank its page.  Finished pages are
+    then renamed into place in order, so a page exists whole or not at all, and
+    a stopped run called again goes on above the largest key published.
+    Returns the pages with a ``page`` column.
     """
-    k = numeric_key(candidates, key)
-    staged_dir = f"{out_dir}/_staged-{uuid.uuid4().hex}"
-    committed = _committed_pages(spark, out_dir)
     page_no, cursor = 1, after
-    if committed:
-        last = committed[-1]
-        stats = spark.read.parquet(f"{out_dir}/page={last}").agg(
-            F.count(F.lit(1)).alias("n"), F.max("_page_key").alias("top")
-        ).first()
-        if stats["n"] == 0:
+    if committed := _committed_pages(spark, out_dir):
+        last = spark.read.parquet(f"{out_dir}/page={committed[-1]}").agg(F.count(F.lit(1)).alias("n"), F.max("_page_key").alias("top")).first()
+        if last["n"] < size:
             return _read_pages(spark, out_dir)
-        page_no, cursor = last + 1, stats["top"]
-    candidates.withColumn("_page_key", k).where(F.col("_page_key") > F.lit(cursor)).repartitionByRange(
-        "_page_key"
-    ).sortWithinPartitions("_page_key").write.parquet(staged_dir)
-    staged = spark.read.parquet(staged_dir)
-    while True:
-        obs = Observation(f"page_{page_no}_{uuid.uuid4().hex[:8]}")
-        page = (
-            staged.where(F.col("_page_key") > F.lit(cursor))
-            .orderBy("_page_key")
-            .limit(size)
-            .observe(obs, F.count(F.lit(1)).alias("n"), F.max("_page_key").alias("top"))
-        )
-        publish_folder(spark, page, f"{out_dir}/page={page_no}")
-        metrics = obs.get
-        if metrics["n"] == 0:
-            break
-        page_no, cursor = page_no + 1, metrics["top"]
+        page_no, cursor = committed[-1] + 1, last["top"]
+
+    pending = f"{out_dir}/_pending-{uuid.uuid4().hex}"
+    keyed = candidates.withColumn("_page_key", numeric_key(candidates, key)).where(F.col("_page_key") > F.lit(cursor))
+    ordered = keyed.repartitionByRange("_page_key").sortWithinPartitions("_page_key")
+    # The number's upper bits are the key range, the lower ones the place in it.
+    ordered.withColumn("_place", F.monotonically_increasing_id()).write.parquet(f"{pending}/ordered")
+    staged = spark.read.parquet(f"{pending}/ordered").withColumn("_range", F.shiftright("_place", PLACE_BITS))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = staged.groupBy("_range").agg(F.count(F.lit(1)).alias("n")).select("_range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_start"))
+    rank = F.col("_start") + F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    # One row for each key range, so never more than there are shuffle partitions.
+    paged = staged.join(F.broadcast(starts), "_range").withColumn("page", (F.floor(rank / size) + page_no).cast("int"))
+    paged.drop("_range", "_start", "_place").write.partitionBy("page").parquet(f"{pending}/pages")
+
+    for page in _committed_pages(spark, f"{pending}/pages"):
+        move_folder(spark, f"{pending}/pages/page={page}", f"{out_dir}/page={page}")
+    if not _committed_pages(spark, out_dir):
+        return candidates.limit(0).select(F.lit(0).alias("page"), *candidates.columns)
     return _read_pages(spark, out_dir)
 
 

@@ -333,3 +333,11 @@ def publish_folder(spark: SparkSession, df: DataFrame, target: str) -> bool:
     if not fs.rename(src, dst):
         raise OSError(f"could not publish {target}")
     return True
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder that is complete; the target must not exist."""
+    src, fs = _fs(spark, source)
+    dst, _ = _fs(spark, target)
+    if fs.exists(dst) or not fs.rename(src, dst):
+        raise OSError(f"could not publish {target}")

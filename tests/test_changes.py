@@ -133,5 +133,16 @@ def test_extract_pages_resumes_after_last_published_page(spark, scratch):
     pages = extract_pages(spark, df, out, "id", size=5, after=0)
     got = sorted((r.page, r.id) for r in pages.collect())
     assert got == [((k - 1) // 5 + 1, k) for k in range(1, 24)]
-    # a second call finds the empty last page and reads the same pages
+    # the last page isn't full, so a second call reads the same pages
     assert sorted((r.page, r.id) for r in extract_pages(spark, df, out, "id", 5, 0).collect()) == got
+
+
+def test_extract_pages_across_key_ranges(spark, scratch):
+    from lakesync.plans.replication import extract_pages
+
+    df = spark.range(1, 4001).select((F.col("id") * 7 % 4001).alias("id")).repartition(6)
+    pages = extract_pages(spark, df, f"{scratch}/pages", "id", size=1000, after=0)
+    assert sorted((r.page, r.id) for r in pages.collect()) == [((k - 1) // 1000 + 1, k) for k in range(1, 4001)]
+    # every page is full, so a second call looks for more and finds none
+    assert extract_pages(spark, df, f"{scratch}/pages", "id", 1000, 0).count() == 4000
+    assert extract_pages(spark, df.where("id < 0"), f"{scratch}/none", "id").count() == 0

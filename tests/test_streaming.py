@@ -111,3 +111,30 @@ def test_dated_scan_skips_missing_day_folders(spark, scratch):
     assert [r.customer_id for r in read.collect()] == [1]
     assert dated_json_scan(spark, feed, schema, "2024-06-10") is None
     assert sorted(r.customer_id for r in dated_json_scan(spark, feed, schema, "2024-06-10", backfill=True).collect()) == [0, 1]
+
+
+def test_raw_log_keeps_odd_records(spark, scratch):
+    table = f"raw_{os.path.basename(scratch).replace('-', '_')}.odd"
+    os.makedirs(f"{scratch}/landing")
+    # Made-up records: numbers with a form of their own, keys in another case, a field named like a table column, a cut-off line.
+    lines = [
+        r'{"endpoint": "a \"1.50\" 2", "cost": 1.50, "n": 10000000.0, "deep": {"x": [1.50, "2.50"], "y": -3E2}}',
+        '{"Endpoint": "b", "batch": 7, "n": true, "cost": null}',
+        "",
+        '{"endpoint": "c", "cost": 12',
+        "[1.0]",
+    ]
+    with open(f"{scratch}/landing/a.json", "w") as f:
+        f.write("\n".join(lines))
+    ingest_raw_log(spark, f"{scratch}/landing/*.json", f"{scratch}/bronze", table)
+    land(f"{scratch}/landing", "b.json", [{"ENDPOINT": "d", "Cost": 0.1}])
+    rows = ingest_raw_log(spark, f"{scratch}/landing/*.json", f"{scratch}/bronze", table).collect()
+    got = {(r.Endpoint, r.cost, r.n, r.deep, r.batch_, r.unreadable_line) for r in rows}
+    assert got == {
+        ('a "1.50" 2', "1.50", "10000000.0", '{"x":[1.50,"2.50"],"y":-3E2}', None, None),
+        ("b", None, "true", None, "7", None),
+        (None, None, None, None, None, lines[3]),
+        (None, None, None, None, None, lines[4]),
+        ("d", "0.1", None, None, None, None),
+    }
+    assert len(rows) == 5

@@ -141,9 +141,10 @@ def snapshot_overwrite(
 def append_rows(spark: SparkSession, df: DataFrame, name: str, root: str) -> str:
     """Append ``df`` to table ``name`` in place; create the table when missing.
 
-    New files are committed into the table's folder at the end of the job,
-    so readers see all of the appended rows or none.  Columns new to the
-    table are added to its entry first.  Returns the table's location.
+    New files are moved into the table's folder one by one at the end of the
+    job, so a crash at that point can leave some of them; ``append_generation``
+    adds rows all at once.  Columns new to the table are added to its entry
+    first.  Returns the table's location.
     """
     if not table_exists(spark, name):
         df.write.parquet(location := new_version_path(root, name))

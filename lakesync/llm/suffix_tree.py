@@ -2,12 +2,16 @@
 
 Tokens are words, A-Z in lower case, and one end for each text.  Each token has
 a symbol: the commonest words have their own, the others share one with the
-words of a similar ending.  The tree predicts a symbol from the longest stored
+words of a similar ending.  The tree predicts a symbol from the longest kept
 context of up to ``DEPTH`` symbols before it, and the word from its share among
-the words of its symbol.  A context is stored if it is frequent and what follows
-it diverges from what follows its own suffix.  Distributions are smoothed with
-those of the suffix, down to equal chances for all symbols.  For scoring, the
-tree becomes an automaton whose states are contexts.
+the words of its symbol.  A context is kept if it occurs ``MIN_COUNT`` times and
+what follows it diverges from what follows its own suffix, so the tree grows
+with the training texts.  Distributions are smoothed with those of the suffix,
+down to equal chances for all symbols.
+
+The tree is never in one place.  All tokens whose last two symbols before them
+are the same meet in one task, which grows that branch of the tree from the
+training texts among them and scores them all.
 
 Beside the tree's score stands that of single tokens with add-one smoothing.
 Both use the counts of all words in the training texts.
@@ -24,22 +28,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesync.llm.tables import documents, written
-from lakesync.llm.texts import U64, Texts, pieces
+from lakesync.llm.texts import U64, Texts, mixed, pieces
 
-DEPTH = 2
+#: Five symbols and the one after them take 48 bits, which leaves room for a text's place in its batch.
+DEPTH = 5
 END = 0
 #: Symbols 1 to 127 are words, 128 to 255 are groups of endings.
 OWN_SYMBOLS, ENDINGS, SYMBOLS = 127, 128, 256
-#: Contexts with a smaller share of all tokens aren't stored, so each depth has at most 1 / MIN_SHARE.
-MIN_SHARE = 2e-4
+#: Contexts seen less often aren't kept.
+MIN_COUNT = 20
 #: Least gain of a context over its suffix, in nats over the whole training text.
 MIN_GAIN = 20.0
 #: Weight of the suffix's distribution, in observations.
 SMOOTHING = 20.0
 #: Words with at least this share of all tokens are sent to every task: at most 1 / COMMON_SHARE of them.
 COMMON_SHARE = 1e-5
-#: Tokens that each lane of the scorer reads.
-LANE = 256
+#: Tokens in a group of branches, about.
+GROUP_TOKENS = 1 << 21
 
 
 def words(texts: Texts) -> np.ndarray:
@@ -50,18 +55,18 @@ def words(texts: Texts) -> np.ndarray:
     return (texts.word_hashes >> U64(7) << U64(7) | ending.astype(U64)).view(np.int64)
 
 
-def counts(docs: DataFrame, of: Callable[[Texts], np.ndarray], columns: str) -> DataFrame:
-    """Total counts of the numbers that ``of`` finds in the texts, added up in each batch first."""
+def counts(rows: DataFrame, column: str, of: Callable[[pa.Array], np.ndarray], columns: str) -> DataFrame:
+    """Total counts of the numbers that ``of`` finds in ``column``, added up in each batch first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [of(Texts(piece.column("text"), lower=True)) for piece in pieces([batch])]
+            found = [of(piece.column(column)) for piece in pieces([batch], column)]
             values = np.sort(np.concatenate([np.zeros(0, np.int64), *found]))
             first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
             yield pa.RecordBatch.from_arrays([pa.array(values[first]), pa.array(np.diff(np.append(first, len(values))))], ["value", "n"])
 
     value, n = columns.split()
-    return docs.select("text").mapInArrow(count, "value long, n long").groupBy(F.col("value").alias(value)).agg(F.sum("n").alias(n))
+    return rows.select(column).mapInArrow(count, "value long, n long").groupBy(F.col("value").alias(value)).agg(F.sum("n").alias(n))
 
 
 @dataclass(frozen=True)
@@ -101,98 +106,108 @@ class Lexicon:
         return hit, np.where(hit, self.logs[place], 0), np.where(own > 0, own, SYMBOLS - ENDINGS + (found & (ENDINGS - 1))).astype(np.uint8)
 
 
-def stream(texts: Texts, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of all texts, each text after ``DEPTH`` ends and before one; and where the texts begin."""
-    bounds = texts.word_bounds + (DEPTH + 1) * np.arange(len(texts) + 1)
-    line = np.full(bounds[-1], END, np.uint8)
-    line[np.arange(len(symbols)) + (DEPTH + 1) * texts.word_owners + DEPTH] = symbols
-    return line, bounds
-
-
-def grams(texts: Texts, symbols: np.ndarray) -> np.ndarray:
-    """Each symbol with the ``DEPTH`` before it, as one number whose last byte is the newest."""
-    line, bounds = stream(texts, symbols)
-    codes = np.zeros(max(len(line) - DEPTH, 0), np.int64)
-    for i in range(DEPTH + 1):
-        codes = codes << 8 | line[i : i + len(codes)]
-    return codes[own_positions(len(line), bounds)[DEPTH:]]
-
-
-def own_positions(size: int, bounds: np.ndarray) -> np.ndarray:
-    """False for the ends before each text."""
-    own = np.ones(size, bool)
-    own[(bounds[:-1, None] + np.arange(DEPTH)).ravel()] = False
-    return own
+def positions(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The text of each token, ends included, and its context and symbol in one number.
 
+    ``texts`` hold a symbol a byte.  The newest symbol of the context is the
+    highest byte, the token's own symbol the lowest.  Before a text are ends.
+    """
+    owners = np.repeat(np.arange(len(texts)), texts.sizes + 1)
+    at = np.arange(len(owners)) + DEPTH * (owners + 1)
+    line = np.full(len(owners) + DEPTH * len(texts), END, np.uint8)
+    line[np.arange(len(texts.data)) + (DEPTH + 1) * texts.owners + DEPTH] = texts.data
+    codes = np.zeros(len(at), np.int64)
+    for back in [*range(1, DEPTH + 1), 0]:
+        codes = codes << 8 | line[at - back]
+    return owners, codes
 
-def contexts(gram_counts: DataFrame) -> dict[bytes, np.ndarray]:
-    """How often each symbol followed each frequent context; the empty context is always there."""
-    total = gram_counts.agg(F.sum("n")).first()[0] or 0
-    found = {b"": np.zeros(SYMBOLS)}
-    for depth in range(DEPTH + 1):
-        tail = gram_counts.select(F.col("gram").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1)).alias("gram"), "n")
-        each = tail.groupBy("gram").agg(F.sum("n").alias("n")).withColumn("context", F.shiftright("gram", 8))
-        frequent = each.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= MIN_SHARE * total)
-        rows = each.join(frequent, "context").select("gram", "n").toArrow()  # bounded by the share
-        for gram, n in zip(rows["gram"].to_pylist(), rows["n"].to_pylist(), strict=True):
-            found.setdefault((gram >> 8).to_bytes(depth, "big"), np.zeros(SYMBOLS))[gram & 255] = n
-    return found
 
+def cut(codes: np.ndarray, depth: int) -> np.ndarray:
+    """Only the ``depth`` newest symbols of each context, and the token's own."""
+    return codes >> 8 * (DEPTH + 1 - depth) << 8 | codes & 255
 
-@dataclass(frozen=True)
-class Automaton:
-    """For each state and symbol the log10 probability and the next state."""
 
-    chances: np.ndarray
-    following: np.ndarray
+def refined(keys: np.ndarray, n: np.ndarray, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chance of each key's symbol after its context, and whether the context is frequent.
 
-    @classmethod
-    def of(cls, found: dict[bytes, np.ndarray]) -> Automaton:
-        def longest(context: bytes, among: dict) -> bytes:
-            while context not in among:
-                context = context[1:]
-            return context
-
-        kept: dict[bytes, np.ndarray] = {}
-        for context in sorted(found, key=lambda c: (len(c), c)):
-            suffix = kept[longest(context[1:], kept)] if context else np.full(SYMBOLS, 1 / SYMBOLS)
-            followed, total = found[context], found[context].sum()
-            seen = followed > 0
-            gain = (followed[seen] * np.log(followed[seen] / total / suffix[seen])).sum()
-            if not context or gain >= MIN_GAIN:
-                kept[context] = (followed + SMOOTHING * suffix) / (total + SMOOTHING)
-        # Every beginning of a stored context is a state too, or the context could not be reached.
-        states = sorted({c[:i] for c in kept for i in range(len(c) + 1)}, key=lambda c: (len(c), c))
-        number = {c: i for i, c in enumerate(states)}
-        chances = np.stack([np.log10(kept[longest(c, kept)]) for c in states]).astype(np.float32)
-        following = np.zeros((len(states), SYMBOLS), np.int32)
-        for context, i in number.items():
-            if context:
-                following[i] = following[number[longest(context[1:], number)]]
-            for symbol in range(SYMBOLS):
-                following[i, symbol] = number.get(context + bytes([symbol]), following[i, symbol])
-        return cls(chances, following)
-
-    def score(self, texts: Texts, symbols: np.ndarray) -> np.ndarray:
-        """The log10 probability of each text's symbols.
-
-        A state depends on the last ``DEPTH`` symbols only, so many lanes are
-        read side by side, each from ``DEPTH`` symbols before its start.
-        """
-        line, bounds = stream(texts, symbols)
-        lanes = -(-len(line) // LANE)
-        padded = np.zeros(DEPTH + lanes * LANE, np.uint8)
-        padded[DEPTH : DEPTH + len(line)] = line
-        chances, following = self.chances.ravel(), self.following.ravel()
-        found, state, starts = np.zeros((LANE, lanes)), np.zeros(lanes, np.int64), np.arange(lanes) * LANE
-        for step in range(DEPTH + LANE):
-            cell = state * SYMBOLS + padded[starts + step]
-            if step >= DEPTH:
-                found[step - DEPTH] = chances[cell]
-            state = following[cell]
-        scores = np.where(own_positions(len(line), bounds), found.T.ravel()[: len(line)], 0)
-        sums = np.concatenate([[0], np.cumsum(scores)])
-        return sums[bounds[1:]] - sums[bounds[:-1]]
+    A key occurs ``n`` times in training; ``chances`` are those after the
+    suffix, and stay where the context isn't kept.  Each observation is left out
+    of the counts that predict it, or any rare context would seem to diverge.
+    """
+    found, first, place = np.unique(keys, return_index=True, return_inverse=True)
+    each, before = np.bincount(place, n, len(found)), chances[first]
+    starts = np.flatnonzero(np.concatenate([[True], found[1:] >> 8 != found[:-1] >> 8]))
+    sizes = np.diff(np.append(starts, len(found)))
+    total = np.add.reduceat(each, starts)
+    others = (np.maximum(each - 1, 0) + SMOOTHING * before) / np.repeat(np.maximum(total - 1, 0) + SMOOTHING, sizes)
+    gain = np.add.reduceat(each * np.log(others / before), starts)
+    kept = np.repeat((total >= MIN_COUNT) & (gain >= MIN_GAIN), sizes)
+    after = (each + SMOOTHING * before) / np.repeat(total + SMOOTHING, sizes)
+    return np.where(kept, after, before)[place], np.repeat(total >= MIN_COUNT, sizes)[place]
+
+
+def first_chances(pair_counts: DataFrame) -> np.ndarray:
+    """The chance of each symbol after each single one, from at most SYMBOLS * SYMBOLS counts."""
+    rows, n = pair_counts.toArrow(), np.zeros(SYMBOLS * SYMBOLS)
+    n[rows["pair"].to_numpy()] = rows["n"].to_numpy()
+    alone = n.reshape(SYMBOLS, SYMBOLS).sum(0)
+    return refined(np.arange(len(n)), n, np.tile((alone + SMOOTHING / SYMBOLS) / (alone.sum() + SMOOTHING), SYMBOLS))[0]
+
+
+def branch_chances(codes: np.ndarray, n: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The chance of each token by the tree, from all tokens of some branches; ``n`` is 0 outside training."""
+    chances, live = first[cut(codes, 1)], np.arange(len(codes))
+    for depth in range(2, DEPTH + 1):
+        chances[live], frequent = refined(cut(codes[live], depth), n[live], chances[live])
+        live = live[frequent]  # a longer context is never more frequent
+        if not len(live):
+            break
+    return chances
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Rows of 64-bit numbers, compressed with bytes of the same place side by side."""
+    return pa.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * size, "zstd"), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
+
+
+def tree_scores(lines: DataFrame) -> DataFrame:
+    """``row`` and ``tree``, the log10 probability of its symbols, from ``row``, ``learnt``, ``n_tokens`` and ``symbols``."""
+    spark = lines.sparkSession
+    pairs = counts(lines.where("learnt"), "symbols", lambda column: cut(positions(Texts(column))[1], 1), "pair n")
+    first = spark.sparkContext.broadcast(first_chances(pairs))
+    groups = min(1 + (lines.agg(F.sum("n_tokens")).first()[0] or 0) // GROUP_TOKENS, SYMBOLS * SYMBOLS)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "symbols"):
+            owners, codes = positions(Texts(piece.column("symbols")))
+            keys = np.sort(owners << 48 | codes)
+            at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+            keys, n = keys[at], np.diff(np.append(at, len(keys)))
+            owners, codes = keys >> 48, keys & (1 << 48) - 1
+            n *= np.where(piece.column("learnt").to_numpy(zero_copy_only=False)[owners], 1, -1)
+            group = (mixed((codes >> 32).astype(U64)) % U64(groups)).astype(np.uint16)
+            order = np.argsort(group, kind="stable")
+            edges = np.flatnonzero(np.concatenate([[True], group[order][1:] != group[order][:-1], [True]]))
+            rows = piece.column("row").to_numpy()[owners]
+            parts = [order[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
+            columns = [[group[p[0]] for p in parts], [len(p) for p in parts], *([packed(x[p]) for p in parts] for x in (rows, codes, n))]
+            kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds, strict=True)], ["group", "size", "rows", "codes", "n"])
+
+    def grow(dealt: pa.Table) -> pa.Table:
+        sizes = dealt["size"].to_pylist()
+        rows, codes, n = (np.concatenate([unpacked(x.as_py(), size) for x, size in zip(dealt[c], sizes, strict=True)]) for c in ("rows", "codes", "n"))
+        logs = np.log10(branch_chances(codes, np.maximum(n, 0), first.value)) * np.abs(n)
+        found, place = np.unique(rows, return_inverse=True)
+        return pa.table({"row": found, "tree": np.bincount(place, logs)})
+
+    dealt = lines.select("row", "learnt", "symbols").mapInArrow(deal, "group int, size int, rows binary, codes binary, n binary")
+    return dealt.groupBy("group").applyInArrow(grow, "row long, tree double").groupBy("row").agg(F.sum("tree").alias("tree"))
 
 
 def score(docs: DataFrame, learn_from: Column) -> DataFrame:
@@ -205,13 +220,11 @@ def score(docs: DataFrame, learn_from: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     training = documents(docs.where(learn_from))
-    word_counts = written(counts(training, words, "word c"), "word-counts")
+    word_counts = written(counts(training, "text", lambda column: words(Texts(column, lower=True)), "word c"), "word-counts")
     ends = training.count()
     distinct, in_words = word_counts.agg(F.count("*"), F.coalesce(F.sum("c"), F.lit(0))).first()
     tokens, vocabulary = in_words + ends, distinct + (ends > 0)
     lexicon = spark.sparkContext.broadcast(Lexicon.of(word_counts, ends, tokens))
-    of_symbols = lambda texts: grams(texts, lexicon.value.look_up(words(texts))[2])
-    tree = spark.sparkContext.broadcast(Automaton.of(contexts(written(counts(training, of_symbols, "gram n"), "grams"))))
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -223,22 +236,25 @@ def score(docs: DataFrame, learn_from: Column) -> DataFrame:
                 "n_tokens": np.diff(texts.word_bounds) + 1,
                 "known": np.bincount(owners[hit], minlength=n) + (ends > 0),
                 "count_logs": np.bincount(owners, logs, n) + lexicon.value.end_log,
-                "tree": tree.value.score(texts, symbols) - np.bincount(owners, lexicon.value.shares[symbols], n) - lexicon.value.end_log,
+                "share_logs": np.bincount(owners, lexicon.value.shares[symbols], n) + lexicon.value.end_log,
             }
+            lines = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(texts.word_bounds.astype(np.int32)), pa.py_buffer(symbols)])
             lists = pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(found[~hit]))
-            yield pa.RecordBatch.from_arrays([piece.column("row"), piece.column("doc_id"), *map(pa.array, columns.values()), lists], ["row", "doc_id", *columns, "rare"])
+            yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in kept), *map(pa.array, columns.values()), lines, lists], [*kept, *columns, "symbols", "rare"])
 
-    schema = "row long, doc_id long, n_tokens long, known long, count_logs double, tree double, rare array<long>"
-    scored = written(documents(docs).withColumn("row", F.monotonically_increasing_id()).mapInArrow(scores, schema), "scored")
+    kept = ["row", "doc_id", "learnt"]
+    schema = "row long, doc_id long, learnt boolean, n_tokens long, known long, count_logs double, share_logs double, symbols binary, rare array<long>"
+    learnt = F.coalesce(learn_from, F.lit(False)).alias("learnt")
+    scored = written(documents(docs, learnt).withColumn("row", F.monotonically_increasing_id()).mapInArrow(scores, schema), "scored")
     # Common words are gone from here on, so no word has many rows.
     rare = scored.select("row", F.explode("rare").alias("word")).join(word_counts, "word")
     rare = rare.groupBy("row").agg(F.sum(F.log10(F.col("c") + 1)).alias("rare_logs"), F.count("*").alias("rare_known"))
     logs = F.col("count_logs") + F.coalesce("rare_logs", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(tree_scores(scored), "row").select(
         "doc_id",
         "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * float(np.log10(tokens + vocabulary + 1))).alias("base_score"),
-        (logs + F.col("tree")).alias("score"),
+        (logs + F.col("tree") - F.col("share_logs")).alias("score"),
     )

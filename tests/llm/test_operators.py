@@ -183,6 +183,15 @@ def test_likelihoods_match_plain_counts_and_prefer_the_tree(docs, empty):
     assert all(r.score < 0 for r in suffix_tree.score(docs, F.lit(False)).collect())
 
 
+def test_rare_long_contexts_are_kept_in_a_large_corpus(spark):
+    """Made-up texts: what comes after "mm mm" depends on the word before, 40 times each in half a million tokens."""
+    rows = [(0, EN * 25_000), *((i, "puma mm mm rook" if i % 2 else "quail mm mm seal") for i in range(1, 81))]
+    asked = [(100, "puma mm mm rook"), (101, "puma mm mm seal"), (102, "quail mm mm seal"), (103, "quail mm mm rook")]
+    found = by_id(suffix_tree.score(spark.createDataFrame(rows + asked, "doc_id long, text string"), F.col("doc_id") < 100))
+    assert found[100].train_tokens > 500_000
+    assert found[100].score > found[101].score + 0.5 and found[102].score > found[103].score + 0.5
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = RNG.standard_normal((3000, 16)).astype(np.float32)
     vectors[:900] = vectors[0]

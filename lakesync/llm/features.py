@@ -45,16 +45,26 @@ def distinct_ngrams(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (keys[first] >> np.uint32(BITS)).astype(np.int32), keys[first] & np.uint32(SIZE - 1), counts
 
 
-def calibrated(margins: np.ndarray, y: np.ndarray, steps: int = 200) -> tuple[float, float]:
-    """Slope and offset of the logistic curve that fits labels to margins (Platt's scaling)."""
+def log_odds(y: np.ndarray, weights: np.ndarray) -> float:
+    """Of label 1, if a row of class c stands for ``weights[c]`` rows."""
+    totals = np.bincount(y, weights[y], 2)
+    return float(np.log((totals[1] + 1) / (totals[0] + 1)))
+
+
+def calibrated(margins: np.ndarray, y: np.ndarray, weights: np.ndarray, steps: int = 200) -> tuple[float, float]:
+    """Slope and offset of the logistic curve that fits labels to margins (Platt's scaling).
+
+    A row of class c stands for ``weights[c]`` rows, so the curve holds for the
+    mix of all labels and not for that of the sample.
+    """
     positives = y.sum()
     goal = np.where(y == 1, (positives + 1) / (positives + 2), 1 / (len(y) - positives + 2))
     rows = np.column_stack([margins, np.ones(len(y))])
-    at = np.array([1.0, np.log((positives + 1) / (len(y) - positives + 1))])
+    at, share = np.array([1.0, log_odds(y, weights)]), weights[y] / weights[y].mean()
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(rows @ at, -30, 30)))
-        hessian = (rows * (p * (1 - p))[:, None]).T @ rows + 1e-6 * np.eye(2)
-        step = np.linalg.solve(hessian, rows.T @ (p - goal))
+        hessian = (rows * (share * p * (1 - p))[:, None]).T @ rows + 1e-6 * np.eye(2)
+        step = np.linalg.solve(hessian, rows.T @ (share * (p - goal)))
         at -= np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-9:
             break

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesync.llm.features import SIZE, calibrated, distinct_ngrams, probability
+from lakesync.llm.features import SIZE, calibrated, distinct_ngrams, log_odds, probability
 from lakesync.llm.tables import documents, labelled_sample
 from lakesync.llm.texts import Texts, pieces
 
@@ -86,11 +86,11 @@ def fit(docs: DataFrame, labels: DataFrame, column: str = "quality", rows_per_cl
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(numbers.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("y"), lists], ["doc_id", "y", "grams"])
 
-    sample = labelled_sample(docs, labels, column, rows_per_class)
+    sample, weights_of = labelled_sample(docs, labels, column, rows_per_class)
     found = sample.mapInArrow(grams, "doc_id long, y int, grams array<int>").toArrow().sort_by("doc_id")
     y = found["y"].to_numpy().astype(int)
     rows = [row.values.to_numpy() for row in found["grams"]]
-    flat = Model(np.zeros(SIZE), np.zeros(SIZE), 0.0, (1.0, float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))))
+    flat = Model(np.zeros(SIZE), np.zeros(SIZE), 0.0, (1.0, log_odds(y, weights_of)))
     apart = np.arange(len(y)) % CURVE_SHARE == 0
     if min(np.bincount(y[~apart], minlength=2)) == 0:
         return flat
@@ -98,7 +98,7 @@ def fit(docs: DataFrame, labels: DataFrame, column: str = "quality", rows_per_cl
     scaled = [(r, v / max(np.sqrt(v @ v), 1e-9)) for r in rows for v in [ratios[r]]]
     weights, offset = dual_coordinate_descent([r for r, out in zip(scaled, apart, strict=True) if not out], np.where(y[~apart] == 1, 1, -1))
     margins = np.array([v @ weights[r] + offset for r, v in scaled])
-    return Model(ratios, weights, offset, calibrated(margins[apart], y[apart]))
+    return Model(ratios, weights, offset, calibrated(margins[apart], y[apart], weights_of))
 
 
 def classify(docs: DataFrame, model: Model, threshold: float = 0.3) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from lakesync.llm.features import SIZE, calibrated, distinct_ngrams, probability
+from lakesync.llm.features import SIZE, calibrated, distinct_ngrams, log_odds, probability
 from lakesync.llm.tables import documents, labelled_sample, whole, with_whole
 from lakesync.llm.texts import U64, Texts, mixed, pieces, repeated
 
@@ -78,12 +78,12 @@ def fit(docs: DataFrame, labels: DataFrame, column: str = "quality", rows_per_cl
             lists = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int32))) for x in (numbers, counts)]
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("y"), *lists], ["doc_id", "y", "grams", "counts"])
 
-    sample = labelled_sample(docs, labels, column, rows_per_class)
+    sample, weights_of = labelled_sample(docs, labels, column, rows_per_class)
     found = sample.mapInArrow(grams, "doc_id long, y int, grams array<int>, counts array<int>").toArrow().sort_by("doc_id").combine_chunks()
     y = found.column("y").to_numpy().astype(int)
     fitted = np.arange(len(y)) % CURVE_SHARE != 0
     if min(np.bincount(y[fitted], minlength=2)) == 0:
-        return Model(np.zeros(SIZE), 0.0, (1.0, float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))))
+        return Model(np.zeros(SIZE), 0.0, (1.0, log_odds(y, weights_of)))
     owners = np.repeat(np.arange(len(y), dtype=np.int32), pc.list_value_length(found["grams"]).to_numpy())
     numbers = pc.list_flatten(found["grams"]).to_numpy()
     values = np.sqrt(pc.list_flatten(found["counts"]).to_numpy().astype(np.float32))
@@ -91,7 +91,7 @@ def fit(docs: DataFrame, labels: DataFrame, column: str = "quality", rows_per_cl
     own = fitted[owners]
     weights, offset = logistic_regression((np.cumsum(fitted, dtype=np.int32) - 1)[owners[own]], numbers[own], values[own], y[fitted])
     margins = np.bincount(owners, values * weights[numbers], len(y)) + offset
-    return Model(weights, offset, calibrated(margins[~fitted], y[~fitted]))
+    return Model(weights, offset, calibrated(margins[~fitted], y[~fitted], weights_of))
 
 
 def repeated_lines(texts: Texts) -> np.ndarray:

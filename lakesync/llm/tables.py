@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,8 +42,8 @@ def remainder(doc_id: Column, parts: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % parts, F.lit(0)).cast("int")
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, per_class: int) -> DataFrame:
-    """Texts of at most ``per_class`` rows labelled 0 and as many labelled 1, with ``y``.
+def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, per_class: int) -> tuple[DataFrame, np.ndarray]:
+    """Texts of at most ``per_class`` rows labelled 0 and as many labelled 1, with ``y``; and how many labels a row of each class stands for.
 
     The choice depends on a hash of the id alone.  The sample is joined as a
     broadcast, which is safe: it never has more than ``2 * per_class`` rows.
@@ -54,7 +55,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, per_class:
         .withColumn("draw", F.xxhash64("doc_id"))
     )
     chosen = [known.where(F.col("y") == y).orderBy("draw", "doc_id").limit(per_class) for y in (0, 1)]
-    return documents(docs).join(F.broadcast(chosen[0].unionByName(chosen[1]).drop("draw")), "doc_id")
+    sizes = dict(known.groupBy("y").count().collect())
+    weights = np.array([max(sizes.get(y, 0) / per_class, 1.0) for y in (0, 1)])
+    return documents(docs).join(F.broadcast(chosen[0].unionByName(chosen[1]).drop("draw")), "doc_id"), weights
 
 
 def numbered(df: DataFrame, group: str, order: list[str], name: str) -> DataFrame:

@@ -232,6 +232,14 @@ def test_quality_models_learn_held_out_texts(graded, docs, empty):
     assert nb_svm.classify(empty, unlearnt).count() == 0
 
 
+def test_probabilities_follow_the_mix_of_all_labels(spark):
+    """Made-up texts whose labels can't be told from the text: six in seven are good, the sample holds as many of each."""
+    rows = spark.createDataFrame([(i, story(EN, 60), int(i % 7 > 0)) for i in range(1400)], "doc_id long, text string, quality int").cache()
+    scores = [r.score for r in nb_svm.classify(rows, nb_svm.fit(rows, rows, rows_per_class=150)).collect()]
+    chances = [r.probability for r in quality_rules.judged(rows, quality_rules.fit(rows, rows, rows_per_class=150)).collect()]
+    assert np.mean(scores) == pytest.approx(6 / 7, abs=0.07) and np.mean(chances) == pytest.approx(6 / 7, abs=0.07)
+
+
 def test_text_statistics_match_plain_code(graded, docs):
     model = quality_rules.fit(graded, graded.select("doc_id", "quality"))
     found = by_id(quality_rules.judged(docs, model))

@@ -22,9 +22,10 @@ BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 1024
 #: Share of the lines on which a vector must be near the query to be checked.
 ENOUGH_LINES = 0.75
-#: Windows stop widening once this share of a block, and ten times the wanted number, is checked.
-CHECKED_SHARE = 0.06
-CHECKED_TIMES = 10
+#: Windows stop widening once their half width is this many times the distance of the last wanted vector.  A
+#: vector at that distance is then in a window with a chance of 0.82, and in enough of 48 with one above 0.9,
+#: whatever the size of the block and the number of dimensions.
+REACH = 1.35
 #: Half widths of the windows, as shares of the spread of a line's values.
 FIRST_WIDTH, WIDENING, STEPS = 0.25, 1.25, 14
 
@@ -68,27 +69,31 @@ class Block:
         # Where each window of each query starts and ends on each line: lines x queries x steps.
         begins = np.stack([np.searchsorted(v, at[:, i, None] - widths) for i, v in enumerate(self.values)])
         ends = np.stack([np.searchsorted(v, at[:, i, None] + widths, "right") for i, v in enumerate(self.values)])
-        return [self.search(i, q, begins[:, n], ends[:, n], k) for n, (i, q) in enumerate(zip(ids, queries, strict=True))]
+        # The least inner product of a vector that each window reaches, as all vectors and scaled queries have one length.
+        least = (self.length**2 - (widths / REACH) ** 2 / 2) / scale[:, None]
+        return [self.search(i, q, begins[:, n], ends[:, n], least[n], k) for n, (i, q) in enumerate(zip(ids, queries, strict=True))]
 
-    def search(self, own: int, query: np.ndarray, begins: np.ndarray, ends: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, own: int, query: np.ndarray, begins: np.ndarray, ends: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         count, lines = len(self.ids), len(self.values)
-        wanted = min(max(int(CHECKED_SHARE * count), CHECKED_TIMES * (k + 1)), count)
-        hits = np.zeros(count, np.int64)
+        hits, scores = np.zeros(count, np.int64), np.full(count, -np.inf)
+        others = self.ids != own
         left = right = begins[:, 0]
         for step in range(STEPS):
             parts = [self.order[i, a:b] for i in range(lines) for a, b in ((begins[i, step], left[i]), (right[i], ends[i, step])) if a < b]
             if parts:
                 hits += np.bincount(np.concatenate(parts), minlength=count)
             left, right = begins[:, step], ends[:, step]
-            checked = np.flatnonzero(hits >= ENOUGH_LINES * lines)
-            if len(checked) >= wanted:
+            self.check(np.flatnonzero((hits >= ENOUGH_LINES * lines) & others & (scores == -np.inf)), query, scores)
+            if k <= count and np.partition(scores, count - k)[count - k] >= least[step]:
                 break
         else:
-            checked = np.arange(count)
-        checked = checked[self.ids[checked] != own]
-        scores = (self.vectors[checked] * query).sum(1)
-        best = np.lexsort([self.ids[checked], -scores])[:k]
-        return self.ids[checked[best]], scores[best]
+            self.check(np.flatnonzero(others & (scores == -np.inf)), query, scores)
+        checked = np.flatnonzero(scores > -np.inf)
+        best = checked[np.lexsort([self.ids[checked], -scores[checked]])[:k]]
+        return self.ids[best], scores[best]
+
+    def check(self, places: np.ndarray, query: np.ndarray, scores: np.ndarray) -> None:
+        scores[places] = (self.vectors[places] * query).sum(1)
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:

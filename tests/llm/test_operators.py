@@ -211,6 +211,15 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest(table.where("false"), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("size", [500, 2000, neighbours.BLOCK_VECTORS])
+def test_neighbours_are_found_in_blocks_of_any_size(size):
+    vectors, ids, hits = np.random.default_rng(5).standard_normal((size, 64)), np.arange(size), 0
+    for i, (found, _) in enumerate(neighbours.Block(ids, vectors).nearest(ids[:100], vectors[:100], 20)):
+        scores = np.where(ids == i, -np.inf, vectors @ vectors[i])
+        hits += len(set(found) & set(np.argsort(-scores)[:20]))
+    assert hits >= 0.9 * 2000
+
+
 @pytest.fixture(scope="module")
 def graded(spark):
     """Made-up good and bad texts: prose, and prose full of signs or stuttering."""

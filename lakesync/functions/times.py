@@ -33,17 +33,18 @@ def offset_to_local(col: Column | str) -> Column:
 
     The offset is dropped, not applied: ``2024-03-01 23:30:00.1234567 -05:00``
     gives ``2024-03-01 23:30:00.123456``.  Digits past the sixth fractional
-    place are cut.
+    place are cut.  Text without a full date and a time gives NULL.
     """
-    return _c(col).try_cast("timestamp_ntz")
+    return F.when(_c(col).rlike(DATE_AND_TIME), _c(col).try_cast("timestamp_ntz"))
 
 
 def offset_to_instant(col: Column | str) -> Column:
     """Date-time text with a UTC offset to the instant it denotes.
 
-    ``2024-03-01 23:30:00 -05:00`` is ``2024-03-02 04:30:00`` UTC.
+    ``2024-03-01 23:30:00 -05:00`` is ``2024-03-02 04:30:00`` UTC.  Text
+    without a full date and a time gives NULL, as in ``parse_timestamp``.
     """
-    return _c(col).try_cast("timestamp")
+    return parse_timestamp(col)
 
 
 def hours_between(later: Column, earlier: Column) -> Column:

@@ -16,7 +16,8 @@ from lakesync.plans import feeds, recommendations, replication, requests, shipme
 from lakesync.plans.silver import bronze_from_records
 from lakesync.plans.silver import recommendation_history as build_history
 from lakesync.session import run_dir
-from lakesync.sinks.tables import register_table, table_exists
+from lakesync.sinks.segments import read_replica
+from lakesync.sinks.tables import append_rows, drop_table_entry, register_table, table_exists, table_properties
 from lakesync.sources.lake import read_table
 
 # The run the lake's tables describe: replication runs on AS_OF, and the
@@ -282,8 +283,8 @@ def _replica(spark: SparkSession, root: str, name: str, db: str) -> str:
     from what earlier ones merged.  Only another ``root`` starts it anew.
     """
     replica, start = f"{db}.{name}", f"{root.rstrip('/')}/{EXISTING_REPLICAS[name]}.parquet"
-    known = table_exists(spark, replica) and spark.sql(f"SHOW TBLPROPERTIES {replica}").where(F.col("key") == STARTED_FROM).first()
-    if not known or known.value != start:
+    if not table_exists(spark, replica) or table_properties(spark, replica).get(STARTED_FROM) != start:
+        drop_table_entry(spark, replica)
         register_table(spark, replica, start, _lake_root(spark))
         spark.sql(f"ALTER TABLE {replica} SET TBLPROPERTIES ('{STARTED_FROM}' = '{start}')")
     return replica
@@ -321,7 +322,7 @@ def _incremental(spark: SparkSession, root: str, name: str, db: str, as_of: str,
     replica = _replica(spark, root, name, db)
     source = read_table(spark, root, name)
     replication.replicate_incremental(spark, source, replica, _lake_root(spark), as_of, days_back)
-    return spark.table(replica)
+    return read_replica(spark, replica)
 
 
 def replicate_orders_incremental(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -343,17 +344,21 @@ def upsert_all_orders(spark: SparkSession, root: str) -> DataFrame:
     """Merge every source order into the replica."""
     replica = _replica(spark, root, "shop_orders", f"{LAKE_DB}_repair")
     replication.upsert_all(spark, read_table(spark, root, "shop_orders"), replica, _lake_root(spark))
-    return spark.table(replica)
+    return read_replica(spark, replica)
 
 
 def replicate_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Replicate every application table of the source catalog; returns the run report."""
+    """Replicate every application table of the source catalog; returns the run report.
+
+    Where dropped replicas still lie is added to ``lake.dropped_replicas``.
+    """
     _replica(spark, root, "shop_orders", LAKE_DB)
 
     def read_source(name: str) -> DataFrame:
         return read_table(spark, root, name)
 
-    run = replication.replicate_schema(
-        spark, read_table(spark, root, "source_tables"), read_source, LAKE_DB, _lake_root(spark), AS_OF
-    )
+    lake = _lake_root(spark)
+    run = replication.replicate_schema(spark, read_table(spark, root, "source_tables"), read_source, LAKE_DB, lake, AS_OF)
+    if not run.dropped.isEmpty():
+        append_rows(spark, run.dropped, f"{LAKE_DB}.dropped_replicas", lake)
     return run.report

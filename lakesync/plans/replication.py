@@ -11,14 +11,15 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from lakesync.operators.changes import check_unique_keys, modified_since, numeric_key, upsert
+from lakesync.operators.changes import modified_since, numeric_key
 from lakesync.operators.columns import fill_default, offset_to_local, pin_types, select_columns, stringify
-from lakesync.session import cut_lineage
-from lakesync.sinks.tables import drop_table_entry, move_folder, snapshot_overwrite, table_exists
+from lakesync.session import cut_lineage, side_by_side
+from lakesync.sinks.segments import merge_segments
+from lakesync.sinks.tables import drop_table_entry, folder_bytes, move_folder, snapshot_overwrite, table_exists
 
 
 @dataclass(frozen=True)
@@ -92,10 +93,9 @@ def changed_rows(source: DataFrame, as_of: str, days_back: int, modified_col: st
 
 @dataclass(frozen=True)
 class MergeReport:
-    """Outcome of an incremental run: the replica's new location, the number
-    of changed source rows merged and the replica's numeric high-water mark."""
+    """Outcome of an incremental run: the number of changed source rows merged
+    and the replica's numeric high-water mark."""
 
-    location: str | None
     changed: int
     max_id: int | None
 
@@ -116,37 +116,20 @@ def replicate_incremental(
     database).  The change set is checkpointed once to the shared folder: it
     is used for the key check, the merge and the report, and the source may
     change between reads.  Duplicate source keys fail the run before any
-    write.  A missing replica is created from the change set.  A rerun
+    write.  A missing replica is created from the change set.  Only the
+    segments of the replica that hold changed keys are rewritten.  A rerun
     rewrites the same rows.
     """
     changes = cut_lineage(stringify(changed_rows(source, as_of, days_back, modified_col)))
-    if table_exists(spark, replica):
-        merged = upsert(spark.table(replica), changes, key=key)
-    else:
-        check_unique_keys(changes.select(numeric_key(changes, key).alias("k")), ["k"])
-        merged = changes
-    stats = changes.agg(F.count(F.lit(1)).alias("n")).first()
-    # The high-water mark is observed while the merged rows are written, so
-    # the new replica is not scanned a second time.
-    high_water = Observation(f"max_{uuid.uuid4().hex[:8]}")
-    merged = merged.observe(high_water, F.max(numeric_key(merged, key)).alias("max_id"))
-    location = snapshot_overwrite(spark, merged, replica, root, skip_empty=False)
-    max_id = high_water.get["max_id"]
-    return MergeReport(location, int(stats["n"]), max_id)
-
-
-def upsert_all(spark: SparkSession, source: DataFrame, replica: str, root: str, key: str = "id") -> str | None:
-    """Merge every source row into the replica (first load or repair).
+    return MergeReport(changes.count(), merge_segments(spark, changes, replica, root, key))
+
+
+def upsert_all(spark: SparkSession, source: DataFrame, replica: str, root: str, key: str = "id") -> int | None:
+    """Merge every source row into the replica (first load or repair); returns its largest key.
 
     The source is read once, as a live database can change between reads.
     """
-    changes = cut_lineage(stringify(source))
-    if table_exists(spark, replica):
-        merged = upsert(spark.table(replica), changes, key=key)
-    else:
-        check_unique_keys(changes.select(numeric_key(changes, key).alias("k")), ["k"])
-        merged = changes
-    return snapshot_overwrite(spark, merged, replica, root, skip_empty=False)
+    return merge_segments(spark, cut_lineage(stringify(source)), replica, root, key)
 
 
 REPORT_SCHEMA = StructType(
@@ -161,8 +144,10 @@ REPORT_SCHEMA = StructType(
 
 @dataclass
 class SchemaRun:
+    """What a run did with each table, and where the replicas that it dropped still lie."""
+
     report: DataFrame
-    dropped_locations: dict
+    dropped: DataFrame
 
 
 def discover_tables(catalog: DataFrame, schema_id: int) -> list[str]:
@@ -171,6 +156,31 @@ def discover_tables(catalog: DataFrame, schema_id: int) -> list[str]:
     return sorted(r["name"] for r in rows)
 
 
+DROPPED_SCHEMA = "replica_table string, location string, files_left boolean"
+
+
+def drop_retired(
+    spark: SparkSession, catalog: DataFrame, target_db: str, retired=PLATFORM_SKIP, schema_id: int = PLATFORM_SCHEMA_ID
+) -> DataFrame:
+    """Drop the replicas of retired source tables from the catalog and report where their files lie.
+
+    Only names that the source schema has are looked at.  The files stay, so
+    that whoever removes the data can check the report first.  A replica
+    that isn't there gives no row, so a second run returns none.
+    """
+    rows = []
+    for name in discover_tables(catalog, schema_id):
+        replica = f"{target_db}.{name}"
+        if name in retired and table_exists(spark, replica):
+            location = drop_table_entry(spark, replica)
+            rows.append((replica, location, folder_bytes(spark, location) > 0))
+    return spark.createDataFrame(rows, DROPPED_SCHEMA)
+
+
+#: Source tables that are replicated at the same time.
+TABLES_AT_ONCE = 4
+
+
 def replicate_schema(
     spark: SparkSession,
     catalog: DataFrame,
@@ -182,36 +192,34 @@ def replicate_schema(
     skip=PLATFORM_SKIP,
     schema_id: int = PLATFORM_SCHEMA_ID,
     days_back: int = 1,
+    at_once: int = TABLES_AT_ONCE,
 ) -> SchemaRun:
     """Replicate every table of a source schema into ``target_db``.
 
     Discovers the schema's tables, drops the replicas of deny-listed names
     from the catalog (their files stay; their locations are reported),
     snapshots each other table with its column rules and upserts the
-    incremental ones.  Tables run one after another and the first failure
-    stops the run; every step rewrites whole versions, so a rerun completes
-    the work.  Only table names and row counts reach the driver.
+    incremental ones.  Up to ``at_once`` tables run side by side, so small
+    ones fill the cores that a large one leaves idle.  After the first
+    failure no further table starts and the run fails with that error; every
+    step writes whole versions, so a rerun completes the work.  Only table
+    names and row counts reach the driver.
     """
     specs = PLATFORM_SPECS if specs is None else specs
-    names = discover_tables(catalog, schema_id)
-    dropped = {}
-    rows = []
-    for name in names:
-        replica = f"{target_db}.{name}"
+    dropped = drop_retired(spark, catalog, target_db, skip, schema_id)
+
+    def replicate(name: str) -> tuple:
         if name in skip:
-            dropped[name] = drop_table_entry(spark, replica)
-            rows.append((name, "skip", None, None))
-            continue
-        spec = specs.get(name, TableSpec())
-        source = read_source(name)
+            return name, "skip", None, None
+        replica, spec, source = f"{target_db}.{name}", specs.get(name, TableSpec()), read_source(name)
         if spec.upsert_key:
             replicate_incremental(spark, source, replica, root, as_of, days_back, spec.upsert_key, spec.modified_col)
-            action = "upsert"
         else:
             snapshot_table(spark, source, spec, replica, root)
-            action = "snapshot"
-        written = spark.table(replica).count() if table_exists(spark, replica) else 0
-        rows.append((name, action, replica, written))
+        rows = spark.table(replica).count() if table_exists(spark, replica) else 0
+        return name, "upsert" if spec.upsert_key else "snapshot", replica, rows
+
+    rows = side_by_side(spark, replicate, discover_tables(catalog, schema_id), at_once)
     return SchemaRun(spark.createDataFrame(rows, REPORT_SCHEMA), dropped)
 
 

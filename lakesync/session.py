@@ -8,8 +8,12 @@ cluster; only a local-mode session may fall back to a fresh local folder.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
@@ -59,6 +63,31 @@ def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
     return df.checkpoint(eager=eager)
 
 
+def side_by_side(spark: SparkSession, work: Callable, items: Iterable, at_once: int) -> list:
+    """``work(item)`` for every item, at most ``at_once`` at a time, in the order given.
+
+    Spark runs the jobs of the calls together.  After the first failure no
+    further call starts; those under way end first, then its error is raised.
+    """
+    failures, lock = [], threading.Lock()
+
+    def attempt(item):
+        if failures:
+            return None
+        try:
+            return work(item)
+        except Exception as error:
+            with lock:
+                failures.append(error)
+            return None
+
+    with ThreadPoolExecutor(at_once) as pool:
+        results = list(pool.map(inheritable_thread_target(spark)(attempt), items))
+    if failures:
+        raise failures[0]
+    return results
+
+
 LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 SPARK_DEFAULT_LISTING_PARALLELISM = 10000
 

@@ -42,6 +42,10 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote_name(name)}").collect()}
+
+
 def ensure_database(spark: SparkSession, name: str, root: str) -> None:
     """Create the table's database, with its folder under ``root``, if missing."""
     if "." not in name:

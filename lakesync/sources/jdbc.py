@@ -8,9 +8,11 @@ pushed into the database's WHERE clause.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DecimalType, IntegralType, StringType
 
 DEFAULT_FETCH_SIZE = 10000
 
@@ -78,11 +80,46 @@ def key_bounds(spark: SparkSession, conn: Connection, source: str, col: str) ->
     return int(probe[0]), int(probe[1])
 
 
-def source_reader(spark: SparkSession, conn: Connection, schema: str | None = None, split_col: str | None = "id"):
+#: Text keys are split by their first character, in case-insensitive databases too.
+LEADING_CHARACTERS = "0123456789abcdefghijklmnopqrstuvwxyz"
+
+
+def leading_character_predicates(col: str, parts: int) -> list[str]:
+    """WHERE conditions that put every row in exactly one of ``parts`` + 1 reads.
+
+    Hexadecimal ids and UUIDs spread evenly over them.  The last condition
+    takes every other first character, empty text and NULL.
+    """
+    starts = {c: f"{col} LIKE '{c}%'" for c in LEADING_CHARACTERS}
+    groups = [" OR ".join(list(starts.values())[i::parts]) for i in range(min(parts, len(starts)))]
+    return [*groups, f"{col} IS NULL OR NOT ({' OR '.join(starts.values())})"]
+
+
+def read_split(spark: SparkSession, conn: Connection, table: str, split_col: str, num_partitions: int = 8) -> DataFrame:
+    """Read ``table`` in parallel if its columns allow it.
+
+    A whole-number ``split_col`` gives key ranges and a text one groups of
+    first characters.  A table without the column is read by one query.
+    Letter case in the column's name makes no difference.
+    """
+    plain = jdbc_scan(spark, conn, table)
+    key = next((f for f in plain.schema.fields if f.name.lower() == split_col.lower()), None)
+    if key is None:
+        return plain
+    whole = isinstance(key.dataType, IntegralType) or (isinstance(key.dataType, DecimalType) and key.dataType.scale == 0)
+    if whole:
+        return jdbc_scan(spark, conn, table, split_col=key.name, num_partitions=num_partitions)
+    if isinstance(key.dataType, StringType):
+        options = {k: str(v) for k, v in conn.options().items() if k != "url"}
+        predicates = leading_character_predicates(key.name, num_partitions)
+        return spark.read.jdbc(conn.url, table, predicates=predicates, properties=options | {"fetchsize": str(DEFAULT_FETCH_SIZE)})
+    return plain
+
+
+def source_reader(spark: SparkSession, conn: Connection, schema: str | None = None, split_col: str = "id") -> Callable[[str], DataFrame]:
     """A function reading one source table by name, for the replication job."""
 
     def read(name: str) -> DataFrame:
-        qualified = f"{schema}.{name}" if schema else name
-        return jdbc_scan(spark, conn, qualified, split_col=split_col)
+        return read_split(spark, conn, f"{schema}.{name}" if schema else name, split_col)
 
     return read

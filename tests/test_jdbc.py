@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from lakesync.plans.replication import PLATFORM_SPECS, replicate_incremental, snapshot_table
+from lakesync.plans.replication import PLATFORM_SPECS, replicate_incremental, replicate_schema, snapshot_table
 from lakesync.sources.jdbc import Connection, jdbc_scan, source_reader
 from lakesync.sources.lake import read_table
 
@@ -56,3 +56,20 @@ def test_snapshot_and_upsert_from_database(spark, scratch, data_root):
     assert spark.table("jdbc_lake.orders").count() == expected
     changed = orders.where(F.col("modified_datetime") >= F.lit("2024-05-30").cast("timestamp"))
     assert first.max_id == again.max_id == changed.agg(F.max("id")).first()[0]
+
+
+def test_tables_without_a_numeric_id_are_replicated(spark, scratch):
+    conn = derby(scratch)
+    # Made-up tables: ids as text in both cases and with other first characters, and no id at all.
+    keys = ["0a", "9", "Az", "zz", "~x", "", "b", None]
+    load(spark, conn, spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "id string, n int"), "APP.TOKENS_LOG")
+    load(spark, conn, spark.createDataFrame([("de", 1), ("fr", 2)], "code string, n int"), "APP.COUNTRIES")
+    load(spark, conn, spark.range(1, 30).withColumn("n", F.lit(1)), "APP.PLAIN")
+    read = source_reader(spark, conn, schema="APP")
+    assert read("TOKENS_LOG").rdd.getNumPartitions() == 9
+    assert read("COUNTRIES").rdd.getNumPartitions() == 1
+    assert read("PLAIN").rdd.getNumPartitions() == 8
+    names = spark.createDataFrame([(n, 5) for n in ("TOKENS_LOG", "COUNTRIES", "PLAIN")], "name string, schema_id int")
+    run = replicate_schema(spark, names, read, "jdbc_all", scratch, "2024-05-31", specs={}, skip=())
+    assert {r.source_table: r.rows_written for r in run.report.collect()} == {"TOKENS_LOG": 8, "COUNTRIES": 2, "PLAIN": 29}
+    assert sorted(r.N for r in spark.table("jdbc_all.TOKENS_LOG").collect()) == sorted(str(i) for i in range(8))

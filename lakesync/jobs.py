@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.operators import changes
-from lakesync.plans import feeds, recommendations, replication, requests, shipments
+from lakesync.plans import feeds, journeys, recommendations, replication, requests, shipments, versions
 from lakesync.plans.silver import bronze_from_records
 from lakesync.plans.silver import recommendation_history as build_history
 from lakesync.session import run_dir
 from lakesync.sinks.segments import read_replica
-from lakesync.sinks.tables import append_rows, drop_table_entry, register_table, table_exists, table_properties
+from lakesync.sinks.tables import append_rows, drop_table_entry, register_table, snapshot_overwrite, table_exists, table_properties
 from lakesync.sources.lake import read_table
 
 # The run the lake's tables describe: replication runs on AS_OF, and the
@@ -362,3 +362,40 @@ def replicate_schema(spark: SparkSession, root: str) -> DataFrame:
     if not run.dropped.isEmpty():
         append_rows(spark, run.dropped, f"{LAKE_DB}.dropped_replicas", lake)
     return run.report
+
+
+#: When the stored orders replica was last refreshed: its rows hold from then on.
+REPLICA_REFRESHED = "2024-05-28"
+
+
+def orders_version_history(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Every version of each order with its validity, brought up to the source's state at ``as_of``.
+
+    The first run starts from the stored replica; later ones go on from what
+    the table holds.  Closed and new versions appear in one switch of the table.
+    """
+    history, start = f"{LAKE_DB}_history.shop_orders", f"{root.rstrip('/')}/{EXISTING_REPLICAS['shop_orders']}.parquet"
+    if table_exists(spark, history) and table_properties(spark, history).get(STARTED_FROM) == start:
+        so_far = spark.table(history)
+    else:
+        drop_table_entry(spark, history)
+        so_far = versions.first_versions(read_table(spark, root, EXISTING_REPLICAS["shop_orders"]), REPLICA_REFRESHED)
+    after = versions.next_versions(so_far, read_table(spark, root, "shop_orders"), as_of)
+    snapshot_overwrite(spark, after, history, _lake_root(spark), skip_empty=False)
+    spark.sql(f"ALTER TABLE {history} SET TBLPROPERTIES ('{STARTED_FROM}' = '{start}')")
+    return spark.table(history)
+
+
+def order_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's new orders and how many reached each stage."""
+    return journeys.order_funnel_daily(read_table(spark, root, "shop_orders"), _records(spark, root), read_table(spark, root, "shipments"))
+
+
+def shipped_candidate_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Which ranked candidate of the last recommendation was shipped."""
+    return journeys.shipped_candidate_rank(read_table(spark, root, "shipments"), _records(spark, root))
+
+
+def failed_recommendations_to_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Orders to request again after failed recommendation calls."""
+    return journeys.failed_recommendations_to_replay(read_table(spark, root, "failed_requests"), _records(spark, root))

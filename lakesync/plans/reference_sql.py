@@ -558,3 +558,53 @@ SELECT name AS source_table,
             WHEN 'shop_orders' THEN (SELECT count(*) FROM merged) END AS rows_written
 FROM names
 """
+
+ORDERS_VERSION_HISTORY = f"""
+WITH s AS ({_SOURCE_TEXT} FROM shop_orders),
+r AS (SELECT * FROM orders_replica),
+same AS (SELECT TRY_CAST(r.id AS BIGINT) AS k FROM s JOIN r ON TRY_CAST(s.id AS BIGINT) = TRY_CAST(r.id AS BIGINT) WHERE NOT ({_DIFFERS}))
+SELECT r.*, TIMESTAMP '2024-05-28' AS valid_from,
+       CASE WHEN TRY_CAST(id AS BIGINT) IN (SELECT k FROM same) THEN NULL ELSE TIMESTAMP '2024-05-31' END AS valid_to
+FROM r
+UNION ALL
+SELECT s.*, TIMESTAMP '2024-05-31', NULL FROM s WHERE TRY_CAST(id AS BIGINT) NOT IN (SELECT k FROM same)
+"""
+
+ORDER_FUNNEL_DAILY = _SILVER + """
+SELECT CAST(o.added_datetime AS DATE) AS added_date, count(*) AS orders,
+       count(*) FILTER (WHERE CAST(o.id AS VARCHAR) IN (SELECT order_id FROM silver WHERE order_id IS NOT NULL)) AS recommended,
+       count(*) FILTER (WHERE o.id IN (SELECT order_id FROM shipments WHERE NOT is_deleted AND order_id IS NOT NULL AND label_created_dttm IS NOT NULL)) AS labelled,
+       count(*) FILTER (WHERE o.id IN (SELECT order_id FROM shipments WHERE NOT is_deleted AND order_id IS NOT NULL AND shipped_dttm IS NOT NULL)) AS shipped,
+       count(*) FILTER (WHERE o.id IN (SELECT order_id FROM shipments WHERE NOT is_deleted AND order_id IS NOT NULL AND delivered_dttm IS NOT NULL)) AS delivered
+FROM shop_orders o WHERE NOT o.is_deleted GROUP BY 1
+"""
+
+SHIPPED_CANDIDATE_RANK = _SILVER + f"""
+, labelled AS (
+  SELECT id, CAST(order_id AS VARCHAR) AS order_id, carrier_code, carrier_service_code, {_INSTANT.format(c='label_created_dttm')} AS at
+  FROM shipments WHERE NOT is_deleted AND order_id IS NOT NULL AND label_created_dttm IS NOT NULL
+), last AS (
+  SELECT l.id, s.request_id, s.ts FROM labelled l JOIN silver s ON s.order_id = l.order_id AND s.ts <= l.at
+  QUALIFY row_number() OVER (PARTITION BY l.id ORDER BY s.ts DESC, s.request_id DESC) = 1
+)
+SELECT l.id, last.request_id, last.ts AS request_time,
+       (SELECT min(TRY_CAST(s.recommendation_rank AS INT)) FROM silver s
+        WHERE s.order_id = l.order_id AND s.request_id = last.request_id AND s.ts = last.ts
+          AND s.carrier_code = l.carrier_code AND s.carrier_service_code = l.carrier_service_code) AS chosen_rank
+FROM labelled l LEFT JOIN last USING (id)
+"""
+
+FAILED_RECOMMENDATIONS_TO_REPLAY = _SILVER + f"""
+, bodies AS (
+  SELECT file_path, {_ts('"requestTime"')} AS failed_at, requestBody::JSON AS body
+  FROM failed_requests WHERE endpoint = 'recommendation' AND json_valid(requestBody)
+), failures AS (
+  SELECT file_path, failed_at, TRY_CAST(body->>'customer_id' AS BIGINT) AS customer_id, u.e->>'$' AS order_id
+  FROM bodies, unnest(json_extract(body, '$.orders[*]')) AS u(e)
+  WHERE failed_at IS NOT NULL AND json_type(u.e) <> 'NULL'
+)
+SELECT f.order_id, arg_max(customer_id, (failed_at, coalesce(customer_id, -1))) AS customer_id, count(DISTINCT file_path) AS failures,
+       min(failed_at) AS first_failed, max(failed_at) AS last_failed
+FROM failures f GROUP BY f.order_id
+HAVING max(failed_at) >= coalesce((SELECT max(ts) FROM silver s WHERE s.order_id = f.order_id), TIMESTAMP '0001-01-01')
+"""

@@ -64,6 +64,9 @@ def test_times(spark):
         "2024-05-03 19:13:39.025932",
         "x",
         "1709335800",
+        "2024",
+        "2024-03-01",
+        "12:30",
         "",
         None,
     ]
@@ -76,8 +79,8 @@ def test_times(spark):
     assert str(got["2024-03-01 23:30:00.1234567 -05:00"]["o"]) == "2024-03-02 04:30:00.123456"
     assert str(got["2024-05-03T19:13:39.025Z"]["i"]) == "2024-05-03 19:13:39.025000"
     assert str(got["2024-05-03 19:13:39.025932"]["i"]) == "2024-05-03 19:13:39.025932"
-    for bad in ("x", "1709335800", "", None):
-        assert got[bad]["i"] is None and got[bad]["l"] is None
+    for bad in ("x", "1709335800", "2024", "2024-03-01", "12:30", "", None):
+        assert got[bad]["i"] is None and got[bad]["l"] is None and got[bad]["o"] is None
 
 
 def test_paths(spark):

@@ -55,25 +55,35 @@ def ensure_database(spark: SparkSession, name: str, root: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(db)} LOCATION '{root.rstrip('/')}/{db}.db'")
 
 
-def register_table(spark: SparkSession, name: str, location: str, root: str | None = None) -> None:
+def _columns(schema: StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def register_table(spark: SparkSession, name: str, location: str, root: str | None = None, schema: StructType | None = None) -> None:
     """Point ``name`` at ``location``, creating the entry when it is new.
 
     Columns that the files have and the entry lacks are added to the entry
-    first, so the switch to the new files is the last step.
+    first, so the switch to the new files is the last step.  ``schema`` names
+    the columns of a folder that may still be empty.
     """
     if not table_exists(spark, name):
         ensure_database(spark, name, root or location)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(name)} USING parquet LOCATION '{location}'")
+        declared = f" ({_columns(schema)})" if schema is not None else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(name)}{declared} USING parquet LOCATION '{location}'")
         return
-    current = {f.name for f in spark.table(name).schema.fields}
-    added = [f for f in spark.read.parquet(location).schema.fields if f.name not in current]
-    if added:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
-        spark.sql(f"ALTER TABLE {quote_name(name)} ADD COLUMNS ({cols})")
+    add_columns(spark, name, schema if schema is not None else spark.read.parquet(location).schema)
     spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{location}'")
     spark.catalog.refreshTable(name)
 
 
+def add_columns(spark: SparkSession, name: str, schema: StructType) -> None:
+    """Add the columns of ``schema`` that the table's entry lacks."""
+    current = {f.name for f in spark.table(name).schema.fields}
+    added = StructType([f for f in schema.fields if f.name not in current])
+    if added.fields:
+        spark.sql(f"ALTER TABLE {quote_name(name)} ADD COLUMNS ({_columns(added)})")
+
+
 def table_scan(spark: SparkSession, name: str, location: str | None = None) -> DataFrame:
     """Read a table by name, registering ``location`` under it if the name is new."""
     if location is not None and not table_exists(spark, name):
@@ -154,12 +164,8 @@ def append_rows(spark: SparkSession, df: DataFrame, name: str, root: str) -> str
         df.write.parquet(location := new_version_path(root, name))
         register_table(spark, name, location, root)
         return location
-    existing = spark.table(name).schema
-    aligned = evolve_schema(df, existing)
-    added = [f for f in aligned.schema.fields if f.name not in {e.name for e in existing.fields}]
-    if added:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
-        spark.sql(f"ALTER TABLE {quote_name(name)} ADD COLUMNS ({cols})")
+    aligned = evolve_schema(df, spark.table(name).schema)
+    add_columns(spark, name, aligned.schema)
     location = table_location(spark, name)
     aligned.write.mode("append").parquet(location)
     spark.catalog.refreshTable(name)
@@ -197,11 +203,10 @@ def compact_table(
     return target
 
 
-# Generational tables: a table folder holds one ``gen-*`` folder per load.
-# Each generation is written under a ``_staging-*`` name and renamed into
-# place, so it appears whole; readers list the table folder recursively and
-# skip names starting with an underscore.  A generation records the source
-# files it holds in ``_sources``, so a source file is compacted only once.
+# A generational table's folder holds one ``gen-*`` folder per load.  Each is
+# written under a ``_staging-*`` name and renamed into place, so a load appears
+# whole; readers list the table folder recursively and skip names starting
+# with an underscore.
 GENERATION_OPTIONS = "OPTIONS (recursiveFileLookup 'true')"
 
 
@@ -217,106 +222,50 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def _compacted_sources(spark: SparkSession, location: str) -> set[str]:
-    pattern = f"{location.rstrip('/')}/gen-*/_sources"
-    p, fs = _fs(spark, pattern)
-    found = fs.globStatus(p)
-    if found is None or len(found) == 0:
-        return set()
-    return {r["file"] for r in spark.read.parquet(pattern).select("file").collect()}
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
 
 
-def _add_generation(spark: SparkSession, df: DataFrame, location: str, sources: list[str], files: int | None) -> None:
-    """``files`` counts the files to write; without it Spark cuts the rows into files of even size in parallel."""
+def _add_generation(spark: SparkSession, df: DataFrame, location: str) -> None:
+    """Write ``df`` in parallel, in files of the session's advisory size."""
     tag = uuid.uuid4().hex
     staging = f"{location.rstrip('/')}/_staging-{tag}"
-    (df.coalesce(max(1, files)) if files is not None else df.hint("rebalance")).write.parquet(staging)
-    spark.createDataFrame([(s,) for s in sources], "file string").coalesce(1).write.parquet(f"{staging}/_sources")
-    src, fs = _fs(spark, staging)
-    dst, _ = _fs(spark, f"{location.rstrip('/')}/gen-{tag}")
-    if not fs.rename(src, dst):
-        raise OSError(f"could not publish generation {staging}")
+    df.hint("rebalance").write.parquet(staging)
+    move_folder(spark, staging, f"{location.rstrip('/')}/gen-{tag}")
 
 
-def _ensure_generation_table(spark: SparkSession, name: str, schema: StructType, root: str) -> str:
-    if table_exists(spark, name):
-        current = {f.name for f in spark.table(name).schema.fields}
-        added = [f for f in schema.fields if f.name not in current]
-        if added:
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
-            spark.sql(f"ALTER TABLE {quote_name(name)} ADD COLUMNS ({cols})")
-        return table_location(spark, name)
-    location = new_version_path(root, name)
-    ensure_database(spark, name, root)
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE {quote_name(name)} ({cols}) USING parquet {GENERATION_OPTIONS} LOCATION '{location}'")
-    return location
-
+def append_generation(spark: SparkSession, df: DataFrame, name: str, root: str) -> None:
+    """Append ``df`` to generational table ``name`` as one new generation.
 
-def compact_new_files(
-    spark: SparkSession,
-    name: str,
-    source_location: str,
-    root: str,
-    target_bytes: int = DEFAULT_TARGET_FILE_BYTES,
-    schema: StructType | None = None,
-) -> int:
-    """Add the source files not yet in table ``name`` as one compacted generation.
-
-    ``source_location`` is read for its committed files (a stream sink's
-    log is honoured) and left untouched.  Only files new since the last call
-    are read and rewritten, so the cost follows the new data, not the
-    table's size.  With ``schema``, a source that has no file yet gives an
-    empty table.  Returns the number of source files added.
+    The rows are written in parallel and appear all at once; earlier
+    generations are not rewritten.
     """
-    if schema is not None:
-        ensure_folder(spark, source_location)
-    source = (spark.read.schema(schema) if schema is not None else spark.read).parquet(source_location)
-    location = _ensure_generation_table(spark, name, source.schema, root)
-    done = _compacted_sources(spark, location)
-    new = sorted(set(source.inputFiles()) - done)
-    if not new:
-        return 0
-    sizes = 0
-    for f in new:
-        p, fs = _fs(spark, f)
-        sizes += int(fs.getFileStatus(p).getLen())
-    rows = spark.read.schema(source.schema).parquet(*new)
-    _add_generation(spark, rows, location, new, math.ceil(sizes / target_bytes))
+    if table_exists(spark, name):
+        add_columns(spark, name, df.schema)
+    else:
+        ensure_database(spark, name, root)
+        spark.sql(
+            f"CREATE TABLE {quote_name(name)} ({_columns(df.schema)}) USING parquet {GENERATION_OPTIONS} "
+            f"LOCATION '{new_version_path(root, name)}'"
+        )
+    _add_generation(spark, evolve_schema(df, spark.table(name).schema), table_location(spark, name))
     spark.catalog.refreshTable(name)
-    return len(new)
 
 
-def compact_generations(
-    spark: SparkSession, name: str, root: str, target_bytes: int = DEFAULT_TARGET_FILE_BYTES
-) -> str:
+def compact_generations(spark: SparkSession, name: str, root: str) -> str:
     """Merge all generations of ``name`` into one, in a new version folder.
 
     The table is switched to the new folder in one ``SET LOCATION``; the old
     folder stays readable by queries already running.
     """
-    location = table_location(spark, name)
-    sources = sorted(_compacted_sources(spark, location))
     target = new_version_path(root, name)
-    files = math.ceil(folder_bytes(spark, location) / target_bytes)
-    _add_generation(spark, spark.table(name), target, sources, files)
+    _add_generation(spark, spark.table(name), target)
     spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{target}'")
     spark.catalog.refreshTable(name)
     return target
 
 
-def append_generation(spark: SparkSession, df: DataFrame, name: str, root: str) -> None:
-    """Append ``df`` to generational table ``name`` as one new generation.
-
-    The rows are written in parallel and appear all at once; earlier
-    generations are not rewritten.
-    """
-    location = _ensure_generation_table(spark, name, df.schema, root)
-    df = evolve_schema(df, spark.table(name).schema)
-    _add_generation(spark, df, location, [], None)
-    spark.catalog.refreshTable(name)
-
-
 def publish_folder(spark: SparkSession, df: DataFrame, target: str) -> bool:
     """Write ``df`` to ``target`` all at once, unless ``target`` already exists.
 

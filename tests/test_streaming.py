@@ -95,7 +95,7 @@ def test_bronze_ingest_compacts_each_run_once(spark, scratch):
         ("c.json", "2024-06-02 00:00:00"),
     ]
     assert second.count() == 4
-    # the sink keeps its own rows and files; the table reads its generations
+    # the sink keeps its own rows and files; the table reads its compacted copy
     assert spark.read.parquet(paths.sink).count() == 4
     assert third.columns[-2:] == ["input_file_name", "processed_time"]
 
@@ -138,3 +138,32 @@ def test_raw_log_keeps_odd_records(spark, scratch):
         ("d", "0.1", None, None, None, None),
     }
     assert len(rows) == 5
+
+
+def test_compaction_copies_new_rows_only_and_can_start_over(spark, scratch):
+    from lakesync.streaming.ingest import StreamPaths, compact_sink, publish_sink
+
+    paths, table = StreamPaths.under(scratch), f"sink_{os.path.basename(scratch).replace('-', '_')}.rows"
+    source = f"{scratch}/source"
+    schema = spark.range(1).schema
+
+    def run(*numbers):
+        for n in numbers:
+            spark.range(n * 10, n * 10 + 10).repartition(5).write.mode("append").parquet(source)
+        append_available(spark.readStream.schema(schema).parquet(source), paths.sink, paths.checkpoint)
+        return publish_sink(spark, paths, table, schema)
+
+    def files():
+        return {r[0] for r in spark.table(table).select("_metadata.file_path").distinct().collect()}
+
+    os.makedirs(source)
+    assert run().count() == 0
+    assert run(0, 1).count() == 20
+    first = files()
+    assert len(first) == 1
+    assert run(2).count() == 30 and run().count() == 30
+    assert first < files()
+    compact_sink(spark, paths, table, schema)
+    assert len(files()) == 1 and files().isdisjoint(first)
+    assert sorted(r.id for r in run(3).collect()) == list(range(40))
+    assert spark.read.parquet(paths.sink).count() == 40

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from lakesync.sinks.tables import (
     SchemaConflictError,
+    append_generation,
     append_rows,
+    compact_generations,
     compact_table,
     drop_table_entry,
     evolve_schema,
@@ -86,19 +88,12 @@ def test_append_and_drop_entry(spark, scratch):
     assert sorted(r.id for r in spark.read.parquet(location).collect()) == ["1", "2", "2"]
 
 
-def test_generations_compact_only_new_files(spark, scratch):
-    from lakesync.sinks.tables import compact_generations, compact_new_files
-
-    source = f"{scratch}/source"
+def test_generations_add_up_and_merge(spark, scratch):
     table = name()
-    spark.range(0, 100).repartition(10).write.parquet(source)
-    assert compact_new_files(spark, table, source, scratch) == 10
-    assert compact_new_files(spark, table, source, scratch) == 0
-    spark.range(100, 150).repartition(5).write.mode("append").parquet(source)
-    assert compact_new_files(spark, table, source, scratch) == 5
-    assert sorted(r.id for r in spark.table(table).collect()) == list(range(150))
+    for start in (0, 100):
+        append_generation(spark, spark.range(start, start + 100).repartition(9), table, scratch)
+    append_generation(spark, spark.range(200, 201).withColumn("extra", F.lit("x")), table, scratch)
     before = table_location(spark, table)
-    compact_generations(spark, table, scratch)
-    assert table_location(spark, table) != before
-    assert sorted(r.id for r in spark.table(table).collect()) == list(range(150))
-    assert compact_new_files(spark, table, source, scratch) == 0
+    assert compact_generations(spark, table, scratch) != before
+    assert sorted((r.id, r.extra) for r in spark.table(table).collect()) == [(i, "x" if i == 200 else None) for i in range(201)]
+    assert spark.table(table).select("_metadata.file_path").distinct().count() == 1

@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesync.llm import bpe, languages, nb_svm, neighbours, packing, quality_rules, shards, simhash, suffix_tree, suffixes
-from lakesync.llm.tables import remainder
+from lakesync.llm import bpe, conversation_tries, languages, nb_svm, neighbours, packing, quality_rules, shards, simhash, suffix_tree, suffixes
+from lakesync.llm.tables import remainder, written
 from lakesync.llm.vocabulary import Vocabulary
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -90,3 +90,21 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return neighbours.nearest(table(spark, root, "embeddings"), F.col("vec_id") % QUERY_STEP == 0)
+
+
+#: Conversations of one block of ids may start with turns of the block's first one.
+BLOCK, MOST_BORROWED = 20, 3
+
+
+def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """The prefix trie of all conversations, of which many start with turns of another one."""
+    own = written(conversation_tries.turn_sequences(table(spark, root, "conversations")), "turns")
+    lender = F.col("conv_id") - F.col("conv_id") % BLOCK
+    lent = own.where(F.col("conv_id") % BLOCK == 0).select(F.col("conv_id").alias("lender"), F.slice("turns", 1, MOST_BORROWED).alias("lent"))
+    borrowed = (F.crc32(F.col("conv_id").cast("string")) % (MOST_BORROWED + 1)).cast("int")
+    turns = F.concat(
+        F.slice(F.coalesce("lent", F.array().cast(own.schema["turns"].dataType)), F.lit(1), borrowed),
+        F.slice("turns", borrowed + 1, F.greatest(F.size("turns"), F.lit(0))),
+    )
+    rebuilt = own.withColumn("lender", lender).join(lent, "lender", "left").select("conv_id", turns.alias("turns"))
+    return conversation_tries.prefix_nodes(rebuilt)

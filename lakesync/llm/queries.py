@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesync.llm import bpe, conversation_tries, languages, nb_svm, neighbours, packing, quality_rules, shards, simhash, suffix_tree, suffixes
+from lakesync.llm import bpe, conversation_tries, languages, nb_svm, neighbours, packing, quality_rules, shards, simhash, suffix_tree, suffixes, toxicity
 from lakesync.llm.tables import remainder, written
 from lakesync.llm.vocabulary import Vocabulary
 
@@ -108,3 +108,10 @@ def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
     )
     rebuilt = own.withColumn("lender", lender).join(lent, "lender", "left").select("conv_id", turns.alias("turns"))
     return conversation_tries.prefix_nodes(rebuilt)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document, learnt from labelled documents that aren't held out."""
+    docs = table(spark, root, "documents")
+    model = toxicity.fit(docs, table(spark, root, "labels").where(~held_out()))
+    return toxicity.classify(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesync.llm import bpe, conversation_tries, languages, nb_svm, neighbours, packing, quality_rules, shards, simhash, suffix_tree, suffixes, toxicity
+from lakesync.llm import bpe, conversation_tries, languages, nb_svm, neighbours, packing, quality_rules, shards, simhash, suffix_tree, suffixes, toxicity, whitening
 from lakesync.llm.tables import remainder, written
 from lakesync.llm.vocabulary import Vocabulary
 
@@ -115,3 +115,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     model = toxicity.fit(docs, table(spark, root, "labels").where(~held_out()))
     return toxicity.classify(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings on their 16 leading components, scaled to variance 1."""
+    return whitening.whitened(table(spark, root, "embeddings"))

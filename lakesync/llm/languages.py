@@ -118,7 +118,7 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], whole_rows: bool
 
     A null text, one without a letter, and any text if no language is known
     get ``und`` and 0.  Ties go to the language first in alphabetical order.
-    With ``whole_rows`` all columns of ``docs`` come along in ``doc``.
+    With ``whole_rows`` the text comes along, and all other columns of ``docs`` in ``doc``.
     """
     names = np.array([*profiles, UNDETERMINED], dtype=object)
     shared = docs.sparkSession.sparkContext.broadcast(np.array([*profiles.values(), np.zeros(DIMENSIONS)], np.float32))
@@ -134,7 +134,7 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], whole_rows: bool
                 angles = (sums @ languages.T) / np.maximum(np.sqrt(np.einsum("ij,ij->i", sums, sums)), 1e-9)[:, None]
                 best, score = np.where(known, angles.argmax(1), best), np.where(known, np.clip(angles.max(1), 0, 1), 0.0)
             columns = {"doc_id": piece.column("doc_id"), "lang_pred": pa.array(names[best], pa.string()), "score": pa.array(score.astype(float))}
-            yield pa.RecordBatch.from_pydict(columns | ({"doc": piece.column("doc")} if whole_rows else {}))
+            yield pa.RecordBatch.from_pydict(columns | ({c: piece.column(c) for c in ("text", "doc")} if whole_rows else {}))
 
     if whole_rows:
         return documents(docs, whole(docs)).mapInArrow(cosines, with_whole(SCHEMA, docs))

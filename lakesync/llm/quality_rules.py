@@ -126,7 +126,7 @@ def judged(docs: DataFrame, model: Model, min_probability: float = MIN_PROBABILI
     """Statistics and verdict of every row, with the columns of ``SCHEMA``.
 
     Null and empty texts have no word and fail; repeated rows each get a row.
-    With ``whole_rows`` all columns of ``docs`` come along in ``doc``.
+    With ``whole_rows`` the text comes along, and all other columns of ``docs`` in ``doc``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -139,7 +139,7 @@ def judged(docs: DataFrame, model: Model, min_probability: float = MIN_PROBABILI
             columns = [words, texts.totals(~texts.spaces & STARTS_CHAR[texts.data]), texts.totals(SYMBOL[texts.data]), repeated_lines(texts), again]
             arrays = [pa.array(x.astype(np.int64)) for x in columns] + [pa.array(failed), pa.array(~failed & (good >= min_probability)), pa.array(good)]
             found = dict(zip((x.split()[0] for x in SCHEMA.split(", ")), [piece.column("doc_id"), *arrays], strict=True))
-            yield pa.RecordBatch.from_pydict(found | ({"doc": piece.column("doc")} if whole_rows else {}))
+            yield pa.RecordBatch.from_pydict(found | ({c: piece.column(c) for c in ("text", "doc")} if whole_rows else {}))
 
     if whole_rows:
         return documents(docs, whole(docs)).mapInArrow(rules, with_whole(SCHEMA, docs))

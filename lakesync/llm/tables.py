@@ -28,13 +28,18 @@ def documents(df: DataFrame, *more: Column, id_col: str = "doc_id", text_col: st
 
 
 def whole(df: DataFrame) -> Column:
-    """All columns of a row in one, ``doc``, to keep beside a verdict on its text."""
-    return F.struct(*(df[c] for c in df.columns)).alias("doc")
+    """All columns of a row but its text in one, ``doc``, to keep beside a verdict on the text."""
+    return F.struct(*(df[c] for c in df.columns if c != "text")).alias("doc")
 
 
 def with_whole(schema: str, df: DataFrame) -> StructType:
-    """``schema`` followed by the column that ``whole`` makes."""
-    return StructType.fromDDL(schema).add("doc", df.select(whole(df)).schema["doc"].dataType)
+    """``schema`` followed by the text and the column that ``whole`` makes."""
+    return StructType.fromDDL(f"{schema}, text string").add("doc", df.select(whole(df)).schema["doc"].dataType)
+
+
+def restored(found: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows that ``whole`` was made from, with their ``columns`` in order."""
+    return found.select(*(F.col("text") if c == "text" else F.col("doc").getField(c).alias(c) for c in columns))
 
 
 def remainder(doc_id: Column, parts: int) -> Column:

@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 
 from lakesync.llm import languages, packing, quality_rules, simhash, suffixes
 from lakesync.llm.queries import table, vocabulary
-from lakesync.llm.tables import written
+from lakesync.llm.tables import restored, written
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in no language: those without text or without a letter."""
     found = languages.identify(docs, languages.learn(docs), whole_rows=True)
-    return found.where(F.col("lang_pred") != languages.UNDETERMINED).select("doc.*")
+    return restored(found.where(F.col("lang_pred") != languages.UNDETERMINED), docs.columns)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that fail the text rules or that the quality model finds bad."""
     model = quality_rules.fit(docs, table(spark, sf_dir, "labels"))
-    return quality_rules.judged(docs, model, whole_rows=True).where("kept").select("doc.*")
+    return restored(quality_rules.judged(docs, model, whole_rows=True).where("kept"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

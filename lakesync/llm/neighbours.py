@@ -26,8 +26,13 @@ ENOUGH_LINES = 0.75
 #: vector at that distance is then in a window with a chance of 0.82, and in enough of 48 with one above 0.9,
 #: whatever the size of the block and the number of dimensions.
 REACH = 1.35
-#: Half widths of the windows, as shares of the spread of a line's values.
-FIRST_WIDTH, WIDENING, STEPS = 0.25, 1.25, 14
+#: One vector in so many is compared with every query, to tell how wide its windows must at most become.
+PILOT = 8
+#: The first window has this share of that width; each further one is wider by this factor.
+FIRST_WIDTH, WIDENING = 0.85, 1.1
+
+#: Two ways to add up an inner product differ by less than this share of the lengths' product.
+ROUNDING = 1e-12
 
 FOUND = "query_id long, vec_id long, score double"
 
@@ -57,54 +62,66 @@ class Block:
         level = np.column_stack([self.vectors, np.sqrt(np.maximum(squares.max() - squares, 0))])
         self.directions = np.random.default_rng(7).standard_normal((level.shape[1], lines))
         values = (level @ self.directions).T
-        self.order = np.argsort(values, axis=1)
-        self.values = np.take_along_axis(values, self.order, 1)
+        order = np.argsort(values, axis=1)
+        self.values = np.take_along_axis(values, order, 1)
+        # The place of each vector on each line; a block has far fewer than 2**16 vectors.
+        self.places = np.empty(order.shape, np.uint16)
+        np.put_along_axis(self.places, order, np.arange(len(ids), dtype=np.uint16)[None], 1)
         self.length = np.sqrt(squares.max())
 
     def nearest(self, ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each query the ids and inner products of its ``k`` best vectors, other than itself."""
         scale = self.length / np.maximum(np.sqrt((queries**2).sum(1)), 1e-300)
         at = (queries * scale[:, None]) @ self.directions[:-1]
-        widths = self.length * FIRST_WIDTH * WIDENING ** np.arange(STEPS)
-        # Where each window of each query starts and ends on each line: lines x queries x steps.
-        begins = np.stack([np.searchsorted(v, at[:, i, None] - widths) for i, v in enumerate(self.values)])
-        ends = np.stack([np.searchsorted(v, at[:, i, None] + widths, "right") for i, v in enumerate(self.values)])
-        # The least inner product of a vector that each window reaches, as all vectors and scaled queries have one length.
-        least = (self.length**2 - (widths / REACH) ** 2 / 2) / scale[:, None]
-        return [self.search(i, q, begins[:, n], ends[:, n], least[n], k) for n, (i, q) in enumerate(zip(ids, queries, strict=True))]
-
-    def search(self, own: int, query: np.ndarray, begins: np.ndarray, ends: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        pilot = np.where(self.ids[::PILOT] == ids[:, None], -np.inf, queries @ self.vectors[::PILOT].T)
+        floor = np.partition(pilot, -k, 1)[:, -k] if k <= pilot.shape[1] else np.full(len(ids), -np.inf)
+        # All vectors and scaled queries have one length, so an inner product is a distance.
+        widths = np.where(floor > -np.inf, REACH * np.sqrt(np.maximum(2 * (self.length**2 - floor * scale), 0)), np.inf)
+        return [self.search(i, q, a, w, c, k) for i, q, a, w, c in zip(ids, queries, at, widths, scale, strict=True)]
+
+    def search(self, own: int, query: np.ndarray, at: np.ndarray, most: float, scale: float, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Widens the windows around ``at`` until no vector beyond them can be among the best; ``most`` is always enough."""
         count, lines = len(self.ids), len(self.values)
-        hits, scores = np.zeros(count, np.int64), np.full(count, -np.inf)
-        others = self.ids != own
-        left = right = begins[:, 0]
-        for step in range(STEPS):
-            parts = [self.order[i, a:b] for i in range(lines) for a, b in ((begins[i, step], left[i]), (right[i], ends[i, step])) if a < b]
-            if parts:
-                hits += np.bincount(np.concatenate(parts), minlength=count)
-            left, right = begins[:, step], ends[:, step]
+        scores, others, width = np.full(count, -np.inf), self.ids != own, FIRST_WIDTH * most
+        while True:
+            if width == np.inf:
+                self.check(np.flatnonzero(others), query, scores)
+                break
+            ends = np.array([v.searchsorted((x - width, x + width)) for v, x in zip(self.values, at, strict=True)]).astype(np.uint16)
+            # Places before the window wrap around to large numbers, so one comparison tells which are in it.
+            inside = self.places - ends[:, :1] < ends[:, 1:] - ends[:, :1]
+            hits = np.add.reduce(inside.view(np.uint8), axis=0, dtype=np.uint8)
             self.check(np.flatnonzero((hits >= ENOUGH_LINES * lines) & others & (scores == -np.inf)), query, scores)
-            if k <= count and np.partition(scores, count - k)[count - k] >= least[step]:
+            reached = (self.length**2 - (width / REACH) ** 2 / 2) / scale
+            if k <= count and np.partition(scores, count - k)[count - k] >= reached:
                 break
-        else:
-            self.check(np.flatnonzero(others & (scores == -np.inf)), query, scores)
-        checked = np.flatnonzero(scores > -np.inf)
-        best = checked[np.lexsort([self.ids[checked], -scores[checked]])[:k]]
-        return self.ids[best], scores[best]
+            # Past ``most`` the windows hold enough vectors but for chance; then all are compared.
+            width = width * WIDENING if width < 2 * most else np.inf
+        # The fast products above may differ in their last bits, so the best are multiplied once more, all alike.
+        last = np.partition(scores, -k)[-k] if k <= count else -np.inf
+        near = np.flatnonzero((scores > -np.inf) & (scores >= last - ROUNDING * self.length**2 / scale))
+        exact = (self.vectors[near] * query).sum(1)
+        best = np.lexsort([self.ids[near], -exact])[:k]
+        return self.ids[near[best]], exact[best]
 
     def check(self, places: np.ndarray, query: np.ndarray, scores: np.ndarray) -> None:
-        scores[places] = (self.vectors[places] * query).sum(1)
+        scores[places] = self.vectors[places] @ query
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` largest inner products of each query.
 
     Ties go to the smaller id.  All rows but the query's own are candidates;
-    fewer than ``k`` give fewer rows.  Vectors must have one length.
+    fewer than ``k`` give fewer rows.  Of rows that share an id, one vector (the
+    smallest) counts.  Vectors of another length than most have take no part
+    (of two lengths as common, the shorter).
     """
-    rows = usable(vectors, id_col, vector_col)
-    queries = usable(vectors.where(is_query), id_col, vector_col).withColumnRenamed("vec_id", "query_id")
-    blocks = -(-max(rows.count(), 1) // BLOCK_VECTORS)
+    one = lambda df: df.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    rows, queries = one(usable(vectors, id_col, vector_col)), one(usable(vectors.where(is_query), id_col, vector_col))
+    common = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    length, number = common or (0, 0)
+    rows, queries = (df.where(F.size("vector") == length) for df in (rows, queries.withColumnRenamed("vec_id", "query_id")))
+    blocks = -(-max(number, 1) // BLOCK_VECTORS)
     groups = -(-max(queries.count(), 1) // BLOCK_QUERIES)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     spread = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")

@@ -211,6 +211,13 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest(table.where("false"), F.lit(True)).count() == 0
 
 
+def test_neighbours_of_repeated_rows_and_uneven_vectors(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(30)] + [(0, [0.0, 1.0]), (29, [29.0, 1.0]), (40, [1.0]), (41, [9.0] * 3), (42, [])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = neighbours.nearest(table, F.col("vec_id").isin(0, 29, 40), k=3).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id) for r in found] == [(0, 1, 1), (0, 2, 2), (0, 3, 3), (29, 1, 28), (29, 2, 27), (29, 3, 26)]
+
+
 @pytest.mark.parametrize("size", [500, 2000, neighbours.BLOCK_VECTORS])
 def test_neighbours_are_found_in_blocks_of_any_size(size):
     vectors, ids, hits = np.random.default_rng(5).standard_normal((size, 64)), np.arange(size), 0

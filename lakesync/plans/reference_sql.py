@@ -608,3 +608,16 @@ SELECT f.order_id, arg_max(customer_id, (failed_at, coalesce(customer_id, -1)))
 FROM failures f GROUP BY f.order_id
 HAVING max(failed_at) >= coalesce((SELECT max(ts) FROM silver s WHERE s.order_id = f.order_id), TIMESTAMP '0001-01-01')
 """
+
+_ZIP_COLUMNS = ("id", "carrier_code", "carrier_service_code", "origin_postal_code", "destination_postal_code", "zone", "transit_days", "surcharge", "saturday_delivery", "modified_datetime")
+
+REPLICATE_CARRIER_ZIPTABLE = f"""
+WITH changed AS (
+  SELECT {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in _ZIP_COLUMNS)}
+  FROM carrier_ziptable WHERE modified_datetime >= TIMESTAMP '2024-05-30 00:00:00'
+)
+SELECT {", ".join(_ZIP_COLUMNS)} FROM carrier_ziptable_replica r
+WHERE TRY_CAST(id AS BIGINT) IS NULL OR TRY_CAST(id AS BIGINT) NOT IN (SELECT CAST(id AS BIGINT) FROM changed)
+UNION ALL
+SELECT * FROM changed
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakesync.operators.changes import insert_new
+from lakesync.session import cut_lineage
 from lakesync.sinks.tables import append_generation, compact_generations, table_exists
 from lakesync.sources.files import dated_json_scan
 
@@ -37,7 +38,8 @@ def load_request_log(
         raise ValueError(f"{table} does not exist; pass the record schema to create it")
     read = dated_json_scan(spark, prefix, schema, as_of, backfill=backfill)
     if read is not None:
-        new_rows = insert_new(spark.table(table), read) if exists else read
+        # The files are parsed once; their keys are then looked at several times.
+        new_rows = insert_new(spark.table(table), cut_lineage(read)) if exists else read
         append_generation(spark, new_rows, table, root)
         if compact:
             compact_generations(spark, table, root)

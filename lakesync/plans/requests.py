@@ -107,14 +107,14 @@ def late_request_report(records: DataFrame, late_hours: float = 24.0) -> DataFra
 def request_file_audit(records: DataFrame) -> DataFrame:
     """Files, records, repeated lines and re-delivered files per customer and day folder.
 
-    One shuffle groups whole rows by file, so repeats are counted per file;
-    re-delivery compares each file's day folder with the earliest folder of
+    One shuffle groups the rows' hashes by file, so repeats are counted per file
+    without moving their texts; re-delivery compares each file's day folder with the earliest folder of
     its request id over the file-level rows only.  The earliest folder comes
     from an aggregate joined back rather than a window, so a request
     delivered very many times is split by AQE's skew handling instead of
     landing in one window partition.
     """
-    whole = F.struct(*[F.col(c) for c in records.columns])
+    whole = F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in records.columns])), 256)
     per_file = records.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct(whole).alias("distinct_records"),

@@ -15,6 +15,7 @@ from lakesync.plans import reference_sql
 TABLES = (
     "source_tables", "merchants", "integrations", "warehouses_carriers", "shop_orders", "orders_replica",
     "shipments", "recommendation_requests", "shipment_info_requests", "sync_requests", "failed_requests",
+    "carrier_ziptable", "carrier_ziptable_replica",
 )
 CHECKED = sorted(
     name for name in dir(jobs)

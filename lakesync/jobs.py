@@ -15,10 +15,12 @@ from lakesync.operators import changes
 from lakesync.plans import feeds, journeys, recommendations, replication, requests, shipments, versions
 from lakesync.plans.silver import bronze_from_records
 from lakesync.plans.silver import recommendation_history as build_history
-from lakesync.session import run_dir
+from lakesync.session import pin_utc, run_dir
 from lakesync.sinks.segments import read_replica
 from lakesync.sinks.tables import append_rows, drop_table_entry, register_table, snapshot_overwrite, table_exists, table_properties
 from lakesync.sources.lake import read_table
+from lakesync.streaming import bursts
+from lakesync.streaming.files import NO_AGE_LIMIT
 
 # The run the lake's tables describe: replication runs on AS_OF, and the
 # request log was loaded by a run at RUN_TIME.
@@ -108,6 +110,11 @@ def latest_recommendation_per_order(spark: SparkSession, root: str) -> DataFrame
     return recommendations.latest_recommendation_per_order(silver(spark, root, fields))
 
 
+def product_demand_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Units of each product per warehouse and ship date."""
+    return recommendations.product_demand_daily(silver(spark, root))
+
+
 def _latest_with_promise(spark: SparkSession, root: str) -> DataFrame:
     fields = recommendations.FIELDS["latest_recommendation_per_order"]
     return recommendations.latest_top_recommendations(silver(spark, root, fields), ["carrier_time_in_transit"])
@@ -186,6 +193,19 @@ def sync_errors(spark: SparkSession, root: str) -> DataFrame:
     return feeds.sync_errors(read_table(spark, root, "sync_requests"))
 
 
+def sync_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Periods whose orders no successful store sync fetched."""
+    return feeds.sync_coverage_gaps(read_table(spark, root, "sync_requests"))
+
+
+def failure_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts of failed API calls per endpoint and merchant, kept up to date by a stream."""
+    pin_utc(spark)
+    # A pattern, because the file source takes a plain path for a folder and the table may be one file.
+    feed = spark.readStream.schema(bursts.FEED).option("maxFileAge", NO_AGE_LIMIT).parquet(f"{root.rstrip('/')}/{{failed_requests}}.parquet")
+    return bursts.track_bursts(feed, run_dir(spark, "failure-bursts"))
+
+
 def shipment_info_latency(spark: SparkSession, root: str) -> DataFrame:
     """Approximate p95 latency and error counts of shipment-info calls."""
     return feeds.shipment_info_latency(read_table(spark, root, "shipment_info_requests"))
@@ -399,3 +419,9 @@ def shipped_candidate_rank(spark: SparkSession, root: str) -> DataFrame:
 def failed_recommendations_to_replay(spark: SparkSession, root: str) -> DataFrame:
     """Orders to request again after failed recommendation calls."""
     return journeys.failed_recommendations_to_replay(read_table(spark, root, "failed_requests"), _records(spark, root))
+
+
+def order_event_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's events in order of time."""
+    tables = (read_table(spark, root, name) for name in ("shop_orders", "recommendation_requests", "failed_requests", "shipments"))
+    return journeys.order_event_timeline(*tables)

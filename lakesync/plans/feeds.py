@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesync.functions.paths import day_folder
 from lakesync.functions.times import parse_timestamp, utc_date
+from lakesync.operators.asof import latest_before
+from lakesync.operators.spans import joined_spans
+from lakesync.session import cut_lineage
 
 # Fields of a failed-request record, in feed order.
 FAILED_REQUEST_FIELDS = (
@@ -125,3 +128,41 @@ def shipment_info_latency(calls: DataFrame) -> DataFrame:
         F.count_if(status.isNull() | (status != SUCCESS_STATUS)).alias("errors"),
         F.percentile_approx("response_ms", 0.95, P95_ACCURACY).cast("double").alias("p95_ms"),
     )
+
+
+def sync_coverage_gaps(sync: DataFrame) -> DataFrame:
+    """Periods for which no successful call fetched a store's orders, and the failed calls that tried to.
+
+    A call spans the time from its ``since`` to its request.  Calls without a
+    store or a readable span are ignored.  Gaps lie between a store's first and
+    last moment in any call, failed ones included.
+    """
+    store = F.struct(F.lower(F.trim("env")).alias("env"), F.col("requestParams.storeId").alias("store_id"))
+    calls = cut_lineage(
+        sync.select(
+            store.alias("store"),
+            "file_path",
+            parse_timestamp("requestParams.since").alias("since"),
+            parse_timestamp("requestTime").alias("until"),
+            F.coalesce(F.col("responseDetails.statusCode") == SUCCESS_STATUS, F.lit(False)).alias("ok"),
+        )
+        .where("store.store_id is not null and since <= until")
+        .distinct()
+    )
+    # The ends of the period count as covered moments, so every gap lies between two covered spans.
+    ends = calls.groupBy("store").agg(F.array(F.min("since"), F.max("until")).alias("ends")).select("store", F.explode("ends").alias("since"))
+    covered = joined_spans(calls.where("ok").select("store", "since", "until").unionByName(ends.withColumn("until", F.col("since"))), ["store"], "since", "until")
+    in_order = Window.partitionBy("store").orderBy("since")
+    gaps = cut_lineage(
+        covered.select("store", F.lag("until").over(in_order).alias("gap_start"), F.col("since").alias("gap_end"), (F.row_number().over(in_order) - 1).alias("gap"))
+        .where("gap_start is not null")
+    )
+
+    # The gaps that a failed call touches are neighbours: from the first that ends after its start to the last that starts before its end.
+    begun = gaps.select("store", F.col("gap_start").alias("at"), F.struct("gap", "gap_end").alias("begun"))
+    failed = calls.where("not ok and since < until").select("store", "file_path", "until", F.col("since").alias("at"))
+    first = F.when(F.col("begun.gap_end") > F.col("at"), F.col("begun.gap")).otherwise(F.coalesce("begun.gap", F.lit(0)) + 1)
+    entered = latest_before(failed, begun, "store", "at", "begun").select("store", "file_path", first.alias("first"), F.timestamp_micros(F.unix_micros("until") - 1).alias("at"))
+    touched = latest_before(entered, begun, "store", "at", "begun").where(F.col("first") <= F.col("begun.gap"))
+    tried = touched.select("store", "file_path", F.explode(F.sequence("first", "begun.gap")).alias("gap")).distinct().groupBy("store", "gap").agg(F.count(F.lit(1)).alias("failed_calls"))
+    return gaps.join(tried, ["store", "gap"], "left").select("store.*", "gap_start", "gap_end", F.coalesce("failed_calls", F.lit(0)).alias("failed_calls"))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from lakesync.functions.json import explode_items, parse_json_array, recommendation_schema
 from lakesync.functions.paths import base_name
-from lakesync.functions.times import offset_to_instant, parse_timestamp, utc_date
+from lakesync.functions.times import hours_between, offset_to_instant, parse_timestamp, utc_date
 from lakesync.operators.asof import latest_before
+from lakesync.operators.spans import numbered_by_time
+from lakesync.plans.shipments import MILESTONES
 from lakesync.session import cut_lineage
 
 OFFER_FIELDS = ("order_id", "carrier_code", "carrier_service_code", "recommendation_rank")
@@ -106,3 +108,26 @@ def failed_recommendations_to_replay(failed: DataFrame, records: DataFrame) -> D
     served = offers(records, ("order_id",)).groupBy("order_id").agg(F.max("request_time").alias("served"))
     open_orders = per_order.join(served, "order_id", "left").where(F.col("served").isNull() | (F.col("served") <= F.col("last.at")))
     return open_orders.select("order_id", F.col("last.customer_id").alias("customer_id"), "failures", "first_failed", F.col("last.at").alias("last_failed"))
+
+
+def order_event_timeline(orders: DataFrame, records: DataFrame, failed: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Everything that happened to each order, numbered by time, with the hours since the event before.
+
+    ``ref`` names the order, request file or shipment that an event comes
+    from.  Repeated events count once; those without an order or a readable
+    time are left out.
+    """
+    added = orders.select(F.col("id").cast("string").alias("order_id"), F.lit("added").alias("event"), F.col("added_datetime").alias("event_time"), F.col("id").cast("string").alias("ref"))
+    recommended = offers(records, ("order_id",)).select("order_id", F.lit("recommended"), "request_time", "request_id")
+    calls = failed.where(F.col("endpoint") == "recommendation").select(
+        F.explode(F.from_json("requestBody", FAILED_BODY)["orders"]), F.lit("recommendation_failed"), parse_timestamp("requestTime"), base_name("file_path")
+    )
+    milestones = [F.struct(F.lit(m.removesuffix("_dttm")).alias("event"), offset_to_instant(m).alias("event_time")) for m in MILESTONES]
+    handled = (
+        shipments.where(~F.col("is_deleted"))
+        .select(F.col("order_id").cast("string").alias("order_id"), F.col("id").cast("string").alias("ref"), F.explode(F.array(*milestones)).alias("milestone"))
+        .select("order_id", "milestone.*", "ref")
+    )
+    events = added.union(recommended).union(calls).union(handled).where("order_id is not null and event_time is not null").distinct()
+    numbered = numbered_by_time(cut_lineage(events), "order_id", "event_time", ["event", "ref"])
+    return numbered.select("order_id", "seq", "event", "event_time", "ref", hours_between(F.col("event_time"), F.col("previous")).alias("hours_since_previous"))

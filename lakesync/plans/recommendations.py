@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakesync.functions.text import as_number, is_true_text, pad_postal_code
 from lakesync.functions.times import offset_to_local, utc_date
+from lakesync.session import cut_lineage
 
 REC = "order_recommendation"
 
@@ -330,3 +331,39 @@ def transit_promise_gap(latest: DataFrame, shipments: DataFrame) -> DataFrame:
         F.avg("actual").cast("double").alias("avg_actual"),
         F.count_if(F.col("actual") > F.col("promised")).alias("late"),
     )
+
+
+PRODUCTS = "array<struct<sku: string, qty: string>>"
+
+
+def product_demand_daily(silver: DataFrame) -> DataFrame:
+    """Orders and units of each product per warehouse and ship date, from each order's latest top recommendation.
+
+    Latest by timestamp, then request id, then file.  Rows that are equal in
+    all columns count once; others of that file all count.  A quantity that is
+    no whole number counts as 0.
+    """
+    latest = F.struct("timestamp", "request_id", "input_file_name").alias("latest")
+    products = F.when(F.ltrim(field("products")).startswith("["), F.from_json(field("products"), PRODUCTS))
+    top = cut_lineage(
+        rank_one(silver)
+        .where(field("order_id").isNotNull() & F.col("timestamp").isNotNull())
+        .select(
+            field("order_id").alias("order_id"),
+            latest,
+            field("warehouse_code").alias("warehouse_code"),
+            F.try_to_date(field("estimated_ship_date"), "yyyy-MM-dd").alias("ship_date"),
+            products.alias("products"),
+            F.sha2(F.to_json(F.struct(*silver.columns)), 256).alias("row"),
+        )
+    )
+    newest = top.groupBy("order_id").agg(F.max("latest").alias("latest"))
+    lines = top.join(newest, ["order_id", "latest"]).dropDuplicates(["order_id", "row"]).select("warehouse_code", "ship_date", "order_id", F.explode("products").alias("product"))
+    units = F.when(F.col("product.qty").rlike(r"^-?\d+$"), F.col("product.qty").try_cast("bigint"))
+    per_order = (
+        lines.select("warehouse_code", "ship_date", F.col("product.sku").alias("sku"), "order_id", F.coalesce(units, F.lit(0)).alias("units"))
+        .where("warehouse_code is not null and ship_date is not null and sku is not null")
+        .groupBy("warehouse_code", "ship_date", "sku", "order_id")
+        .agg(F.sum("units").alias("units"))
+    )
+    return per_order.groupBy("warehouse_code", "ship_date", "sku").agg(F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"))

@@ -621,3 +621,72 @@ WHERE TRY_CAST(id AS BIGINT) IS NULL OR TRY_CAST(id AS BIGINT) NOT IN (SELECT CA
 UNION ALL
 SELECT * FROM changed
 """
+
+_CHOSEN = "recommendation_rank = '1' AND order_id IS NOT NULL AND ts IS NOT NULL"
+
+PRODUCT_DEMAND_DAILY = _SILVER + f"""
+, latest AS (
+  SELECT * FROM (SELECT DISTINCT * FROM silver WHERE {_CHOSEN})
+  QUALIFY rank() OVER (PARTITION BY order_id ORDER BY ts DESC, request_id DESC, input_file_name DESC) = 1
+), entries AS (
+  SELECT warehouse_code, TRY_CAST(estimated_ship_date AS DATE) AS ship_date, order_id, u.p->>'sku' AS sku, TRY_CAST(u.p->>'qty' AS BIGINT) AS qty
+  FROM latest, unnest(json_extract(CASE WHEN json_valid(products) THEN products::JSON END, '$[*]')) AS u(p)
+)
+SELECT warehouse_code, ship_date, sku, count(DISTINCT order_id) AS orders, sum(coalesce(qty, 0)) AS units
+FROM entries WHERE warehouse_code IS NOT NULL AND ship_date IS NOT NULL AND sku IS NOT NULL GROUP BY ALL
+"""
+
+_MILESTONES = ("label_created", "label_printed", "shipped", "out_for_delivery", "delivered", "exception", "canceled")
+
+ORDER_EVENT_TIMELINE = _SILVER + f"""
+, events AS (
+  SELECT CAST(id AS VARCHAR) AS order_id, 'added' AS event, added_datetime AS event_time, CAST(id AS VARCHAR) AS ref FROM shop_orders
+  UNION SELECT order_id, 'recommended', ts, request_id FROM silver
+  UNION SELECT u.e->>'$', 'recommendation_failed', {_ts('"requestTime"')}, split_part(file_path, '/', -1)
+  FROM failed_requests, unnest(json_extract(CASE WHEN json_valid(requestBody) THEN requestBody::JSON END, '$.orders[*]')) AS u(e)
+  WHERE endpoint = 'recommendation'
+  {" ".join(f"UNION SELECT CAST(order_id AS VARCHAR), '{m}', {_INSTANT.format(c=m + '_dttm')}, CAST(id AS VARCHAR) FROM shipments WHERE NOT is_deleted" for m in _MILESTONES)}
+)
+SELECT order_id, row_number() OVER w AS seq, event, event_time, ref,
+       (epoch_us(event_time) - epoch_us(lag(event_time) OVER w)) / 3600000000.0 AS hours_since_previous
+FROM events WHERE order_id IS NOT NULL AND event_time IS NOT NULL
+WINDOW w AS (PARTITION BY order_id ORDER BY event_time, event, ref)
+"""
+
+SYNC_COVERAGE_GAPS = f"""
+WITH calls AS (
+  SELECT lower(trim(env)) AS env, requestParams.storeId AS store_id, file_path, coalesce(responseDetails.statusCode = 200, false) AS ok,
+         {_ts('requestParams.since')} AS since, {_ts('"requestTime"')} AS until
+  FROM sync_requests WHERE requestParams.storeId IS NOT NULL
+), valid AS (SELECT * FROM calls WHERE since <= until),
+starts AS (
+  SELECT env, store_id, min(since) AS gap_start, max(until) AS last FROM valid GROUP BY ALL
+  UNION SELECT v.env, v.store_id, v.until, max(o.until) FROM valid v JOIN valid o ON o.store_id = v.store_id AND o.env IS NOT DISTINCT FROM v.env
+  WHERE v.ok GROUP BY ALL
+), gaps AS (
+  SELECT env, store_id, gap_start,
+         coalesce((SELECT min(v.since) FROM valid v WHERE v.ok AND v.store_id = s.store_id AND v.env IS NOT DISTINCT FROM s.env AND v.since > s.gap_start), last) AS gap_end
+  FROM starts s
+  WHERE NOT EXISTS (SELECT 1 FROM valid v WHERE v.ok AND v.store_id = s.store_id AND v.env IS NOT DISTINCT FROM s.env
+                    AND v.since <= s.gap_start AND v.until > s.gap_start)
+)
+SELECT env, store_id, gap_start, gap_end,
+       (SELECT count(DISTINCT file_path) FROM valid v WHERE NOT v.ok AND v.store_id = g.store_id AND v.env IS NOT DISTINCT FROM g.env
+        AND v.since < v.until AND v.since < g.gap_end AND v.until > g.gap_start) AS failed_calls
+FROM gaps g WHERE gap_start < gap_end
+"""
+
+FAILURE_BURSTS = f"""
+WITH failures AS (
+  SELECT endpoint, {_ts('"requestTime"')} AS failed_at, statusCode,
+         TRY_CAST(CASE WHEN json_valid(requestBody) THEN requestBody::JSON->>'customer_id' END AS BIGINT) AS customer_id
+  FROM failed_requests
+), marked AS (
+  SELECT *, coalesce(failed_at - lag(failed_at) OVER w > INTERVAL 30 MINUTE, true) AS opens FROM failures WHERE failed_at IS NOT NULL
+  WINDOW w AS (PARTITION BY endpoint, customer_id ORDER BY failed_at)
+), numbered AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY endpoint, customer_id ORDER BY failed_at) AS burst FROM marked
+)
+SELECT endpoint, customer_id, min(failed_at) AS started_at, max(failed_at) AS ended_at, count(*) AS failures, count(*) FILTER (WHERE statusCode >= 500) AS server_errors
+FROM numbered GROUP BY endpoint, customer_id, burst
+"""

@@ -28,6 +28,8 @@ from lakesync.llm.vocabulary import SPLIT, Vocabulary
 CAPACITY = 2048
 END = 0
 PRICE_ROUNDS = 24
+#: Shares of all tokens, in the smallest pieces, that rounding may keep back to close gaps.
+RESERVES = (0.01, 0.0)
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 Filling = tuple[tuple[int, int], ...]  # (length, copies), longest first
@@ -111,17 +113,35 @@ def fractional(counts: dict[int, int], capacity: int, rounds: int = PRICE_ROUNDS
     return {filling: times * scale for filling, times in used.items() if times > 0}
 
 
+def rounded(counts: dict[int, int], fractions: dict[Filling, float], capacity: int, reserve: float) -> list[tuple[Filling, int]]:
+    """Whole uses of the fillings that are exactly full, then best fit for what is left.
+
+    The smallest pieces, up to ``reserve`` of all tokens, are kept out of the
+    fillings: they close the gaps that best fit leaves.
+    """
+    left, kept, room = Counter(counts), Counter(), int(reserve * sum(x * n for x, n in counts.items()))
+    for length in sorted(counts):
+        kept[length] = min(counts[length], room // length)
+        room -= kept[length] * length
+    left.subtract(kept)
+    size, chosen = lambda filling: sum(x * n for x, n in filling), []
+    for filling, times in sorted(fractions.items(), key=lambda f: (-f[0][0][0], -f[1])):
+        uses = min(int(np.ceil(times)), *(left[x] // n for x, n in filling))
+        if uses and size(filling) == capacity:
+            chosen.append((filling, uses))
+            left.subtract({x: n * uses for x, n in filling})
+    return chosen + best_fit(left + kept, capacity)
+
+
 def plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[Filling, int]]:
-    """Fillings and how many sequences use each, together placing exactly ``counts`` pieces of each length."""
-    left, chosen = Counter({x: n for x, n in counts.items() if n}), []
-    if left:
-        full = lambda filling: sum(x * n for x, n in filling)
-        for filling, times in sorted(fractional(left, capacity).items(), key=lambda f: (-full(f[0]), -f[0][0][0], -f[1])):
-            uses = min(int(np.ceil(times)), *(left[x] // n for x, n in filling))
-            if uses and full(filling) == capacity:
-                chosen.append((filling, uses))
-                left.subtract({x: n * uses for x, n in filling})
-    return chosen + best_fit(left, capacity)
+    """Fillings and how many sequences use each, together placing exactly ``counts`` pieces of each length.
+
+    The program's answer is rounded once for each of ``RESERVES``; the rounding
+    with the fewest sequences stays.
+    """
+    counts = {x: n for x, n in counts.items() if n}
+    fractions = fractional(counts, capacity) if counts else {}
+    return min((rounded(counts, fractions, capacity, r) for r in RESERVES), key=lambda found: sum(n for _, n in found))
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[Filling, int]]:

@@ -268,3 +268,9 @@ def test_text_statistics_match_plain_code(graded, docs):
         expected = (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in t or ""), len(lines) - len(set(lines)), len(again))
         assert tuple(found[i][1:6]) == expected
         assert found[i].base_failed == (len(words) < 50 or 100 * len(again) > 50 * len(words))
+
+
+def test_plans_of_many_different_lengths_waste_less_than_one_sequence():
+    lengths = np.clip(np.random.default_rng(1).lognormal(5, 1, 8000), 1, 2048).astype(int)
+    plan = packing.plan(dict(collections.Counter(lengths.tolist())), 2048)
+    assert sum(uses for _, uses in plan) == -(-int(lengths.sum()) // 2048)

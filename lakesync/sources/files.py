@@ -11,10 +11,13 @@ from pyspark.sql.types import StructType
 from lakesync.session import tune_file_listing
 
 
-def json_scan(spark: SparkSession, paths: list[str], schema: StructType | str) -> DataFrame:
-    """Read JSON-lines files with a fixed schema, adding each row's file URI."""
+JSON_FILES = "*.json"
+
+
+def json_scan(spark: SparkSession, folders: list[str], schema: StructType | str) -> DataFrame:
+    """Read the ``.json`` files right in ``folders`` with a fixed schema, adding each row's file URI."""
     tune_file_listing(spark)
-    return spark.read.schema(schema).json(paths).withColumn("input_file_name", F.col("_metadata.file_path"))
+    return spark.read.schema(schema).option("pathGlobFilter", JSON_FILES).json(folders).withColumn("input_file_name", F.col("_metadata.file_path"))
 
 
 def glob_matches(spark: SparkSession, pattern: str) -> bool:
@@ -27,12 +30,12 @@ def glob_matches(spark: SparkSession, pattern: str) -> bool:
 
 
 def day_globs(prefix: str, as_of: str, days: int = 2, backfill: bool = False) -> list[str]:
-    """``yyyy/MM/dd`` file globs for ``as_of`` and the days before it, or every day."""
+    """``yyyy/MM/dd`` folder globs for ``as_of`` and the days before it, or every day."""
     prefix = prefix.rstrip("/")
     if backfill:
-        return [f"{prefix}/*/*/*/*.json"]
+        return [f"{prefix}/*/*/*"]
     day = dt.date.fromisoformat(as_of[:10])
-    return [f"{prefix}/{(day - dt.timedelta(days=i)).strftime('%Y/%m/%d')}/*.json" for i in range(days)]
+    return [f"{prefix}/{(day - dt.timedelta(days=i)).strftime('%Y/%m/%d')}" for i in range(days)]
 
 
 def dated_json_scan(
@@ -49,7 +52,7 @@ def dated_json_scan(
     when no folder exists.  Only the named folders are listed, so the cost
     follows the days read, not the feed's history.
     """
-    globs = [g for g in day_globs(prefix, as_of, days, backfill) if glob_matches(spark, g)]
+    globs = [g for g in day_globs(prefix, as_of, days, backfill) if glob_matches(spark, f"{g}/{JSON_FILES}")]
     if not globs:
         return None
     return json_scan(spark, globs, schema)

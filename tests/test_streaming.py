@@ -167,3 +167,24 @@ def test_compaction_copies_new_rows_only_and_can_start_over(spark, scratch):
     assert len(files()) == 1 and files().isdisjoint(first)
     assert sorted(r.id for r in run(3).collect()) == list(range(40))
     assert spark.read.parquet(paths.sink).count() == 40
+
+
+def jobs_of(spark, work):
+    """What ``work`` returns, and how many Spark jobs it ran in this thread."""
+    group = f"listing-{time.time_ns()}"
+    spark.sparkContext.setJobGroup(group, "count jobs")
+    try:
+        return work(), len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_many_day_files_are_listed_without_jobs(spark, scratch):
+    from lakesync.sources.files import dated_json_scan
+
+    for i in range(40):
+        land(scratch, f"2024/05/{i % 3 + 1:02d}/{i}.json", [{"n": i}])
+    land(scratch, "2024/05/01/0.txt", [{"n": -1}])
+    read, jobs = jobs_of(spark, lambda: dated_json_scan(spark, scratch, "n int", "2024-05-31", backfill=True))
+    assert jobs == 0
+    assert sorted(r.n for r in read.collect()) == list(range(40))

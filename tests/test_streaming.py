@@ -6,7 +6,7 @@ import time
 
 
 from lakesync.plans.silver import REQUEST_SCHEMA_DDL
-from lakesync.streaming.files import add_processed_time, append_available, json_stream
+from lakesync.streaming.files import add_processed_time, append_available, json_stream, text_stream
 from lakesync.streaming.ingest import ingest_raw_log
 from lakesync.streaming.schemas import infer_json_schema, leaf_fields
 
@@ -188,3 +188,20 @@ def test_many_day_files_are_listed_without_jobs(spark, scratch):
     read, jobs = jobs_of(spark, lambda: dated_json_scan(spark, scratch, "n int", "2024-05-31", backfill=True))
     assert jobs == 0
     assert sorted(r.n for r in read.collect()) == list(range(40))
+
+
+def test_raw_lines_of_many_files_are_listed_without_jobs(spark, scratch):
+    for i in range(40):
+        land(scratch, f"feed/{i % 3}/{i}.json", [{"n": i}])
+    stream, jobs = jobs_of(spark, lambda: text_stream(spark, f"{scratch}/feed/*/*.json"))
+    assert jobs == 0
+    append_available(stream, f"{scratch}/sink", f"{scratch}/ck")
+    assert spark.read.parquet(f"{scratch}/sink").count() == 40
+
+
+def test_feed_whose_folder_does_not_exist_yet(spark, scratch):
+    stream = text_stream(spark, f"{scratch}/feed/*.json")
+    append_available(stream, f"{scratch}/sink", f"{scratch}/ck")
+    land(scratch, "feed/a.json", [{"n": 1}])
+    append_available(text_stream(spark, f"{scratch}/feed/*.json"), f"{scratch}/sink", f"{scratch}/ck")
+    assert spark.read.parquet(f"{scratch}/sink").count() == 1

@@ -205,3 +205,15 @@ def test_feed_whose_folder_does_not_exist_yet(spark, scratch):
     land(scratch, "feed/a.json", [{"n": 1}])
     append_available(text_stream(spark, f"{scratch}/feed/*.json"), f"{scratch}/sink", f"{scratch}/ck")
     assert spark.read.parquet(f"{scratch}/sink").count() == 1
+
+
+def test_json_stream_of_many_files_is_listed_without_jobs(spark, scratch):
+    for i in range(40):
+        land(scratch, f"feed/{i % 3}/{i}.json", [{"n": i}])
+    land(scratch, "feed/0/0.txt", [{"n": "text"}])
+    schema = infer_json_schema(spark, f"{scratch}/feed/0/*.json")
+    assert leaf_fields(schema) == [("n", "bigint")]
+    stream, jobs = jobs_of(spark, lambda: json_stream(spark, f"{scratch}/feed/*/*.json", schema, max_files_per_trigger=15))
+    assert jobs == 0
+    append_available(stream, f"{scratch}/sink", f"{scratch}/ck")
+    assert sorted(r.n for r in spark.read.parquet(f"{scratch}/sink").collect()) == list(range(40))

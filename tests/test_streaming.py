@@ -2,6 +2,7 @@
 
 import json
 import os
+import subprocess
 import time
 
 
@@ -217,3 +218,21 @@ def test_json_stream_of_many_files_is_listed_without_jobs(spark, scratch):
     assert jobs == 0
     append_available(stream, f"{scratch}/sink", f"{scratch}/ck")
     assert sorted(r.n for r in spark.read.parquet(f"{scratch}/sink").collect()) == list(range(40))
+
+
+def file_statuses(spark):
+    """How many file statuses the driver's memory holds after a collection of garbage."""
+    pid = spark.sparkContext._jvm.java.lang.ProcessHandle.current().pid()
+    histogram = subprocess.run(["jcmd", str(pid), "GC.class_histogram"], capture_output=True, text=True, check=True).stdout
+    lines = [line.split() for line in histogram.splitlines()]
+    return sum(int(f[1]) for f in lines if len(f) > 3 and f[3].endswith("FileStatus") and f[3][0] != "[")
+
+
+def test_defining_a_stream_keeps_no_listing_in_memory(spark, scratch):
+    for i in range(400):
+        land(scratch, f"feed/{i % 3}/{i}.json", [{"n": i}])
+    for define in (lambda: json_stream(spark, f"{scratch}/feed/*/*.json", "n int"),):
+        before = file_statuses(spark)
+        stream = define()
+        assert file_statuses(spark) - before < 100
+        assert stream.isStreaming

@@ -231,7 +231,7 @@ def file_statuses(spark):
 def test_defining_a_stream_keeps_no_listing_in_memory(spark, scratch):
     for i in range(400):
         land(scratch, f"feed/{i % 3}/{i}.json", [{"n": i}])
-    for define in (lambda: json_stream(spark, f"{scratch}/feed/*/*.json", "n int"),):
+    for define in (lambda: json_stream(spark, f"{scratch}/feed/*/*.json", "n int"), lambda: text_stream(spark, f"{scratch}/feed/*/*.json")):
         before = file_statuses(spark)
         stream = define()
         assert file_statuses(spark) - before < 100

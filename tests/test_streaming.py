@@ -6,6 +6,7 @@ import subprocess
 import time
 
 
+from lakesync.functions.paths import in_day_folders
 from lakesync.plans.silver import REQUEST_SCHEMA_DDL
 from lakesync.streaming.files import add_processed_time, append_available, json_stream, text_stream
 from lakesync.streaming.ingest import ingest_raw_log
@@ -46,6 +47,22 @@ def test_stream_loads_each_file_once(spark, scratch):
     assert "unknown" not in out.columns
 
 
+def test_load_held_to_day_folders_leaves_the_rest_to_the_next(spark, scratch):
+    landing, sink, ck = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ck"
+    glob = f"{landing}/*/*/*/*/*.json"
+    for rel in ("1/2024/05/01/a", "2/2024/05/01/b", "1/2024/05/02/c", "1/2024/05/03/d"):
+        land(landing, f"{rel}.json", [{"timestamp": rel[-1]}])
+
+    def run(days):
+        append_available(json_stream(spark, in_day_folders(glob, days), REQUEST_SCHEMA_DDL), sink, ck)
+        return sorted(r.timestamp for r in spark.read.parquet(sink).collect())
+
+    assert run(["2024/05/01"]) == ["a", "b"]
+    assert run(["2024/05/01", "2024/05/02"]) == ["a", "b", "c"]
+    assert run([]) == ["a", "b", "c", "d"]
+    assert in_day_folders(glob, ["2024/05/*"]) == glob
+
+
 def test_infer_schema_leaf_fields(spark, scratch):
     land(scratch, "2024/05/15/a.json", [
         {"p": {"storeId": "s1", "pageSize": 5}, "r": {"d": {"errors": ["x"], "n": None}}, "env": "prod"},

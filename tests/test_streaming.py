@@ -8,7 +8,7 @@ import time
 
 from lakesync.functions.paths import in_day_folders
 from lakesync.plans.silver import REQUEST_SCHEMA_DDL
-from lakesync.streaming.files import add_processed_time, append_available, json_stream, text_stream
+from lakesync.streaming.files import add_processed_time, append_available, json_stream, listing_parts, text_stream
 from lakesync.streaming.ingest import ingest_raw_log
 from lakesync.streaming.schemas import infer_json_schema, leaf_fields
 
@@ -63,6 +63,22 @@ def test_load_held_to_day_folders_leaves_the_rest_to_the_next(spark, scratch):
     assert in_day_folders(glob, ["2024/05/*"]) == glob
 
 
+def test_parts_of_a_landing_zone_load_every_file_once(spark, scratch):
+    from lakesync.streaming.ingest import StreamPaths, ingest_bronze
+
+    glob = f"{scratch}/landing/*/*/*.json"
+    assert listing_parts(spark, glob) == [glob]
+    for name in "abcde":
+        land(f"{scratch}/landing", f"{name}/d/{name}.json", [{"timestamp": name}])
+    assert listing_parts(spark, glob) == [glob]
+    parts = listing_parts(spark, glob, most=2)
+    assert [p.removeprefix(f"{scratch}/landing/") for p in parts] == ["{a,d}/*/*.json", "{b,e}/*/*.json", "{c}/*/*.json"]
+    table = f"parts_{os.path.basename(scratch).replace('-', '_')}.requests"
+    for run in (parts, glob):
+        rows = ingest_bronze(spark, run, StreamPaths.under(f"{scratch}/bronze"), "2024-06-01 00:00:00", table)
+        assert sorted(r.timestamp for r in rows.collect()) == list("abcde")
+
+
 def test_infer_schema_leaf_fields(spark, scratch):
     land(scratch, "2024/05/15/a.json", [
         {"p": {"storeId": "s1", "pageSize": 5}, "r": {"d": {"errors": ["x"], "n": None}}, "env": "prod"},

@@ -14,6 +14,11 @@ from lakesync.llm import languages, packing, quality_rules, simhash, suffixes
 from lakesync.llm.queries import table, vocabulary
 from lakesync.llm.tables import restored, written
 
+#: Passages of so many bytes are cut where they repeat, so that 50 words are enough in most texts.
+PASSAGE_BYTES = 250
+#: Windows of that length are named by strings of so many bytes.
+PASSAGE_CORE = 100
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in no language: those without text or without a letter."""
@@ -40,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts long passages that occur elsewhere out of the texts; documents with nothing left go."""
-    return suffixes.without_repeats(docs)
+    return suffixes.without_repeats(docs, PASSAGE_BYTES, PASSAGE_CORE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -60,3 +60,13 @@ def test_the_pipeline_packs_what_is_kept(spark, root):
 def test_stages_take_an_empty_table(spark, root, stages):
     none = spark.read.parquet(f"{root}/documents.parquet").where("false")
     assert [stage(spark, none, root).count() for stage in stages.values()] == [0] * len(stages)
+
+
+def test_passages_of_just_over_fifty_words_are_cut(spark):
+    # Made-up texts: numbered words, so that nothing else repeats.
+    passage = " ".join(f"w{i:03}" for i in range(55))
+    texts = [" ".join(f"{i:03}{name}" for i in range(60)) for name in "abc"]
+    rows = [(1, f"{texts[0]} {passage} end"), (2, f"{texts[1]} {passage} stop"), (3, texts[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert left == {1: f"{texts[0]}end", 2: f"{texts[1]}stop", 3: texts[2]}
